@@ -25,10 +25,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "hydroclim",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)

@@ -9,12 +9,12 @@ from pyspark.sql import types as T
 # Properties are read as raw text per key: that keeps key presence (an absent
 # name becomes 'Unknown', a present null stays NULL) and reads numeric ids
 # whatever their JSON type.
-_FEATURES = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
+CATALOG_BODY_SCHEMA = T.StructType([T.StructField("features", T.ArrayType(T.StructType([
     T.StructField("properties", T.MapType(T.StringType(), T.StringType()))
 ])))])
 
 
-def _record_date(text: Column) -> Column:
+def record_date(text: Column) -> Column:
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
@@ -29,7 +29,7 @@ def station_id_of(props: Column) -> Column:
 def parse_catalog(responses: DataFrame) -> DataFrame:
     """Add ``_features`` (NULL unless the body holds a ``features`` array) to status-200 responses."""
     return (responses.where(F.col("status") == 200)
-            .withColumn("_features", F.from_json("body", _FEATURES)["features"]))
+            .withColumn("_features", F.from_json("body", CATALOG_BODY_SCHEMA)["features"]))
 
 
 def decode_station_catalog(responses: DataFrame) -> DataFrame:
@@ -49,8 +49,8 @@ def decode_station_catalog(responses: DataFrame) -> DataFrame:
         F.when(F.map_contains_key(p, "STATION_NAME"), p["STATION_NAME"]).otherwise(F.lit("Unknown")).alias("name"),
         F.when(F.map_contains_key(p, "CLIMATE_ID"), p["CLIMATE_ID"]).otherwise(F.lit("")).alias("climate_id"),
         lat.alias("lat"), lon.alias("lon"),
-        _record_date(p["DLY_FIRST_DATE"]).alias("first_date"),
-        _record_date(p["DLY_LAST_DATE"]).alias("last_date"),
+        record_date(p["DLY_FIRST_DATE"]).alias("first_date"),
+        record_date(p["DLY_LAST_DATE"]).alias("last_date"),
         "fetched_at")
     valid = (F.col("first_date").isNotNull() & F.col("last_date").isNotNull()
              & F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("station_id").isNotNull())

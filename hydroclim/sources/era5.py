@@ -28,7 +28,7 @@ _DAILY = T.StructType(
     [T.StructField("time", T.ArrayType(T.StringType()))]
     + [T.StructField(f, T.ArrayType(T.DoubleType())) for f in ERA5_FIELDS]
 )
-_BODY = T.StructType([T.StructField("daily", _DAILY)])
+ERA5_BODY_SCHEMA = T.StructType([T.StructField("daily", _DAILY)])
 
 
 def _has_mean(daily_struct):
@@ -46,7 +46,7 @@ def parse_era5(responses: DataFrame) -> DataFrame:
     object) and ``has_mean`` (``daily`` holds the mean-temperature field, even
     if all its values are null) to responses with status 200."""
     return (responses.where(F.col("status") == 200)
-            .withColumn("_daily", F.from_json("body", _BODY)["daily"])
+            .withColumn("_daily", F.from_json("body", ERA5_BODY_SCHEMA)["daily"])
             .withColumn("has_mean", _has_mean(F.col("_daily"))))
 
 

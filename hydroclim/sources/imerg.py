@@ -48,8 +48,11 @@ def imerg_value(status: Column, body: Column) -> Column:
     return F.when((status == 200) & body.isNotNull() & ~is_html(body), first).cast("double")
 
 
-def decode_imerg(responses: DataFrame) -> DataFrame:
-    """One row per response, failed ones included; ``date`` is the request date."""
+def decode_imerg(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per response, failed ones included; ``date`` is the request date.
+
+    ``keep`` names extra response columns to carry along (e.g. the grid cell).
+    """
     return responses.select(
-        "response_id", "site_id", F.col("request_date").alias("date"), "product", "ingest_seq",
+        "response_id", "site_id", F.col("request_date").alias("date"), "product", "ingest_seq", *keep,
         imerg_value(F.col("status"), F.col("body")).alias("precip_imerg"))

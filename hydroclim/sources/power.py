@@ -40,7 +40,7 @@ POWER_FALLBACK_VARIABLES = POWER_VARIABLES[11:]
 #: Unit conversions applied on decode: surface pressure kPa -> hPa.
 UNIT_FACTORS = {"pressure": 10.0}
 
-_BODY = T.StructType([T.StructField("properties", T.StructType([
+POWER_BODY_SCHEMA = T.StructType([T.StructField("properties", T.StructType([
     T.StructField("parameter", T.MapType(T.StringType(), T.MapType(T.StringType(), T.DoubleType())))
 ]))])
 
@@ -49,7 +49,7 @@ def parse_power(responses: DataFrame) -> DataFrame:
     """Add ``_param`` (NULL unless the body holds ``properties.parameter``) to
     responses with status 200."""
     return (responses.where(F.col("status") == 200)
-            .withColumn("_param", F.from_json("body", _BODY)["properties"]["parameter"]))
+            .withColumn("_param", F.from_json("body", POWER_BODY_SCHEMA)["properties"]["parameter"]))
 
 
 def _by_day(param):

@@ -25,10 +25,8 @@ STATION_VARIABLES = list(STATION_MEASURES.values())
 DATE_HEADER = "Date/Time"
 MIN_BODY_CHARS = 100
 
-#: Widest row a file may have; columns beyond it are ignored.
-MAX_COLUMNS = 64
-_ROW_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
-_FIELDS = [f"c{i}" for i in range(MAX_COLUMNS)]
+# A comma outside double quotes: followed by an even number of quotes.
+_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def body_text(body: Column) -> Column:
@@ -40,9 +38,11 @@ def is_usable_text(text: Column) -> Column:
     return (F.length(text) >= MIN_BODY_CHARS) & text.contains(DATE_HEADER)
 
 
-def _csv_fields(line: Column) -> Column:
-    parsed = F.from_csv(line, _ROW_SCHEMA)
-    return F.array(*[parsed[f] for f in _FIELDS])
+def csv_fields(line: Column) -> Column:
+    """Fields of one CSV line: split on commas outside quotes, quotes removed
+    and doubled quotes unescaped."""
+    return F.transform(F.split(line, _FIELD_SEPARATOR),
+                       lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
 
 
 def header_position(header: Column, pattern: str) -> Column:
@@ -63,7 +63,7 @@ def parse_station_files(files: DataFrame) -> DataFrame:
          .withColumn("_text", text)
          .where(is_usable_text(F.col("_text")))
          .withColumn("_lines", F.split("_text", r"\r?\n"))
-         .withColumn("_header", _csv_fields(F.get(F.col("_lines"), 0))))
+         .withColumn("_header", csv_fields(F.get(F.col("_lines"), 0))))
     positions = {f"_pos_{v}": header_position(F.col("_header"), pat) for pat, v in STATION_MEASURES.items()}
     positions["_pos_date"] = F.array_position(F.col("_header"), DATE_HEADER).cast("int")
     return u.withColumns(positions).drop("_text")
@@ -91,10 +91,13 @@ def decode_station_csv(files: DataFrame) -> DataFrame:
     """
     p = parse_station_files(files)
     keep = ["file_id", "station_key", "year", "ingest_seq", "_pos_date"] + [f"_pos_{v}" for v in STATION_VARIABLES]
-    lines = (p.select(*keep, F.posexplode("_lines").alias("line_no", "_line"))
-             .where((F.col("line_no") > 0) & (F.col("_line") != "")))
-    fields = _csv_fields(F.col("_line"))
-    rows = lines.withColumn("_f", fields)
+    # Each line is split once, inside the generator; later filters cannot be
+    # pushed below it, so the split is never repeated per measure.
+    rows = (p.select(*keep, F.posexplode(F.transform(
+                F.col("_lines"), lambda l: F.struct(l.alias("text"), csv_fields(l).alias("fields"))))
+                .alias("line_no", "_l"))
+            .where((F.col("line_no") > 0) & (F.col("_l.text") != ""))
+            .withColumn("_f", F.col("_l.fields")))
 
     def field(pos_col: str) -> Column:
         return F.when(F.col(pos_col) > 0, F.get(F.col("_f"), F.col(pos_col) - 1))
