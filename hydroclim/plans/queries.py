@@ -84,26 +84,22 @@ def valid_stations(spark: SparkSession, base: str) -> DataFrame:
 
 def era5_daily_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The ERA5 daily table, written to the shared folder."""
-    w = Workload(spark, base)
-    return w.materialize(w.era5_daily, "era5_daily")
+    return Workload(spark, base).era5_daily
 
 
 def power_daily_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The POWER daily table, written to the shared folder."""
-    w = Workload(spark, base)
-    return w.materialize(w.power_daily, "power_daily")
+    return Workload(spark, base).power_daily
 
 
 def station_daily_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The station daily table, written to the shared folder."""
-    w = Workload(spark, base)
-    return w.materialize(w.station_daily, "station_daily")
+    return Workload(spark, base).station_daily
 
 
 def station_catalog_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The validated station dimension, written to the shared folder."""
-    w = Workload(spark, base)
-    return w.materialize(w.stations, "stations")
+    return Workload(spark, base).stations
 
 
 def dedupe_by_date(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The shared intermediate tables of one run, built lazily from the landed tables.
 
 ``Workload`` names each intermediate table once (decoded responses, daily
-source tables, station selection, merged table, climatology). Properties
-return lazy DataFrames; within one query Spark reuses identical exchanges,
-so a table used twice is decoded once. ``materialize`` writes a table to the
-shared folder and reads it back, cutting long lineages for multi-step runs.
+source tables, station selection, merged table, climatology). Decoded
+responses stay lazy; the daily source tables, the station series and the
+merged table are *stored*: written once to the shared folder (the one named
+by ``spark.checkpoint.dir``) on first use and read back. Everything after
+the decoders therefore reads compact Parquet instead of re-parsing JSON and
+CSV in every branch of a plan, and a lost executor costs a re-read of the
+stored table, not a re-run of the whole lineage.
 """
 
 from __future__ import annotations
@@ -41,6 +44,7 @@ class Workload:
         return run_folder(self.spark, job)
 
     def materialize(self, df: DataFrame, job: str) -> DataFrame:
+        """Write ``df`` to a new folder under the shared folder and read it back."""
         path = self.folder(job)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
@@ -80,23 +84,23 @@ class Workload:
     # ---- daily source tables --------------------------------------------
     @cached_property
     def era5_daily(self) -> DataFrame:
-        return ingest.era5_daily(self.era5_rows)
+        return self.materialize(ingest.era5_daily(self.era5_rows), "era5_daily")
 
     @cached_property
     def power_daily(self) -> DataFrame:
-        return ingest.power_daily(self.power_rows)
+        return self.materialize(ingest.power_daily(self.power_rows), "power_daily")
 
     @cached_property
     def imerg_daily(self) -> DataFrame:
-        return ingest.imerg_daily(self.imerg_rows)
+        return self.materialize(ingest.imerg_daily(self.imerg_rows), "imerg_daily")
 
     @cached_property
     def stations(self) -> DataFrame:
-        return station_dimension(self.catalog_rows)
+        return self.materialize(station_dimension(self.catalog_rows), "stations")
 
     @cached_property
     def station_daily(self) -> DataFrame:
-        return ingest.station_daily(self.table("station_files"))
+        return self.materialize(ingest.station_daily(self.table("station_files")), "station_daily")
 
     # ---- station selection and series -----------------------------------
     @cached_property
@@ -105,7 +109,8 @@ class Workload:
 
     @cached_property
     def selected_stations(self) -> DataFrame:
-        return stations.select_stations(self.sites, self.ranked_stations, self.station_daily)
+        selected = stations.select_stations(self.sites, self.ranked_stations, self.station_daily)
+        return self.materialize(selected, "selected_stations")
 
     @cached_property
     def station_detail(self) -> DataFrame:
@@ -113,12 +118,13 @@ class Workload:
 
     @cached_property
     def station_series(self) -> DataFrame:
-        return stations.site_station_series(self.station_detail)
+        return self.materialize(stations.site_station_series(self.station_detail), "station_series")
 
     # ---- merge and climatology ------------------------------------------
     @cached_property
     def merged_detail(self) -> DataFrame:
-        return merge.merged_detail(self.era5_daily, self.power_daily, self.imerg_daily, self.station_series)
+        detail = merge.merged_detail(self.era5_daily, self.power_daily, self.imerg_daily, self.station_series)
+        return self.materialize(detail, "merged_detail")
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -59,14 +59,17 @@ def decode_era5(responses: DataFrame) -> DataFrame:
     ``temp_mean`` is only the delivered field.
     """
     u = parse_era5(responses)
-    # posexplode of a missing array yields no rows, so unusable bodies drop out
-    # without a second parse for a filter.
-    exploded = u.select("response_id", "site_id", "ingest_seq", "has_mean", "_daily",
-                        F.posexplode("_daily.time").alias("pos", "_time"))
-    cols = [F.col("response_id"), F.col("pos").cast("int").alias("pos"), F.col("site_id"),
-            F.col("ingest_seq"),
-            F.try_to_date(F.col("_time"), "yyyy-MM-dd").alias("date")]
-    cols += [nan_to_null(F.get(F.col(f"_daily.{f}"), F.col("pos"))).alias(v)
-             for f, v in ERA5_FIELDS.items()]
-    cols.append(F.col("has_mean"))
-    return exploded.select(*cols)
+    daily = F.col("_daily")
+
+    # One small struct per position, built inside the row; exploding it keeps
+    # each output row to its own day instead of dragging the response's
+    # arrays along. A missing ``time`` array yields no rows, so unusable
+    # bodies drop out without a second parse for a filter.
+    def day(t, i):
+        values = [nan_to_null(F.get(daily[f], i)).alias(v) for f, v in ERA5_FIELDS.items()]
+        return F.struct(i.cast("int").alias("pos"),
+                        F.try_to_date(t, "yyyy-MM-dd").alias("date"), *values)
+
+    days = u.select("response_id", "site_id", "ingest_seq", "has_mean",
+                    F.inline(F.transform(daily["time"], day)))
+    return days.select("response_id", "pos", "site_id", "ingest_seq", "date", *ERA5_VARIABLES, "has_mean")
