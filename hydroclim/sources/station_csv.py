@@ -38,11 +38,21 @@ def is_usable_text(text: Column) -> Column:
     return (F.length(text) >= MIN_BODY_CHARS) & text.contains(DATE_HEADER)
 
 
+# A line whose fields are all quoted and hold no quotes or separators of their own.
+_ALL_QUOTED = r'^"[^"]*"(,"[^"]*")*$'
+
+
 def csv_fields(line: Column) -> Column:
     """Fields of one CSV line: split on commas outside quotes, quotes removed
-    and doubled quotes unescaped."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR),
-                       lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
+    and doubled quotes unescaped.
+
+    Lines whose fields are all plainly quoted (the usual layout) are split on
+    ``","`` in linear time; any other line takes the general split.
+    """
+    general = F.transform(F.split(line, _FIELD_SEPARATOR),
+                          lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
+    plain = F.split(F.substring(line, 2, F.length(line) - 2), '","')
+    return F.when(line.rlike(_ALL_QUOTED), plain).otherwise(general)
 
 
 def header_position(header: Column, pattern: str) -> Column:

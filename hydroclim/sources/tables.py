@@ -93,16 +93,41 @@ SCHEMAS = {
 }
 
 
+#: Key of each payload table, used to spread a table that arrives in fewer
+#: partitions than the session has cores (one small file is one task).
+PAYLOAD_KEYS = {
+    "era5_responses": "response_id",
+    "power_responses": "response_id",
+    "imerg_responses": "response_id",
+    "catalog_responses": "response_id",
+    "station_files": "file_id",
+    "saved_series": "site_id",
+}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch read of a landed table with its explicit schema."""
+    """Batch read of a landed table with its explicit schema.
+
+    Payload tables hold large text bodies whose decoding dominates the work;
+    when such a table is read as fewer partitions than the session has
+    cores, it is hash-partitioned on its key so the decoding runs in
+    parallel. Large tables already arrive in many partitions and are read
+    as they are.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    key = PAYLOAD_KEYS.get(name)
+    if key is not None:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, key)
+    return df
 
 
 def stream_table(spark: SparkSession, base: str, name: str,
