@@ -76,7 +76,8 @@ def merged_detail(era5: DataFrame, power: DataFrame, imerg: DataFrame, station:
     """Merged rows with the 27 variables plus the raw ERA5 values and POWER
     fallbacks of the five filled variables (``_era5_<v>``, ``_pw_*``)."""
     base = base_priority(era5, power, imerg, station)
-    dates = _keys(era5, power, imerg, station).join(base, ["site_id", "priority"], "left_semi").select("site_id", "date")
+    dates = (_keys(era5, power, imerg, station)
+             .join(base, ["site_id", "priority"], "left_semi").select("site_id", "date"))
     e5 = era5.select("site_id", "date", *[F.col(v).alias(f"_era5_{v}") if v in POWER_FALLBACK else F.col(v)
                                          for v in ERA5_VARIABLES])
     pw = power.select("site_id", "date", *POWER_MAIN_VARIABLES, *POWER_FALLBACK.values())

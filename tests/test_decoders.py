@@ -1,7 +1,6 @@
 import datetime as dt
 import math
 
-from pyspark.sql import functions as F
 
 from helpers import (catalog_df, csv_bytes, era5_df, feature, imerg_df, power_df, rows_of,
                      station_file_df)

@@ -2,7 +2,6 @@ import datetime as dt
 import glob
 import os
 
-from pyspark.sql import functions as F
 
 from helpers import rows_of
 from hydroclim.sources import sinks
@@ -46,3 +45,13 @@ def test_manifest_round_trip(spark, tmp_path):
     back = sinks.read_station_manifest(spark, str(tmp_path / "m"))
     assert back.schema == roles.schema or back.dtypes == roles.dtypes
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, roles.collect()))
+
+
+def test_daily_csv_scan_round_trip(spark, tmp_path):
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1.23456, None), (1, dt.date(2020, 1, 2), -0.5, 7.0)],
+                               "site_id long, date date, a double, b double")
+    tags = spark.createDataFrame([(1, "T")], "site_id long, tag string")
+    sinks.daily_csv_export({"POWER": df}, tags, str(tmp_path))
+    back = sinks.read_daily_csv(spark, str(tmp_path / "POWER"), ["a", "b"])
+    assert rows_of(back, "file_name", "date", "a", "b") == [
+        ("POWER_daily_T.csv", dt.date(2020, 1, 1), 1.2346, None), ("POWER_daily_T.csv", dt.date(2020, 1, 2), -0.5, 7.0)]
