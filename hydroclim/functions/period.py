@@ -31,7 +31,7 @@ def typed_date(text: Column, year_month: int, year_day: int, blank: Column) -> C
     t = F.trim(text)
     return (F.when(t.isNull() | (t == ""), blank)
             .when(t.rlike(_YEAR_ONLY),
-                  F.make_date(t.cast("int"), F.lit(year_month), F.lit(year_day)))
+                  F.try_to_date(F.concat(t, F.lit(f"-{year_month:02d}-{year_day:02d}")), "yyyy-MM-dd"))
             .when(t.rlike(_YEAR_MONTH_DAY), F.try_to_date(t, "yyyy-M-d")))
 
 

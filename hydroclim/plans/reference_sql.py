@@ -335,6 +335,79 @@ def _ctes() -> list[tuple[str, str]]:
     c.append(("temp_sites", """
         SELECT site_id FROM eligible WHERE variable IN ('temp_max', 'temp_min') AND for_summary
         GROUP BY site_id HAVING count(*) = 2"""))
+    # ----------------------------------------------------- periods, satellite
+    import datetime as _dt
+    as_of = config.DEFAULT_AS_OF
+    yesterday = as_of - _dt.timedelta(days=1)
+    cutoff = as_of - _dt.timedelta(days=config.IMERG_FINAL_LATENCY_DAYS)
+
+    def bound(col, month, day, blank):
+        t = f"trim({col})"
+        return (f"CASE WHEN {t} IS NULL OR {t} = '' THEN {blank} "
+                f"WHEN regexp_matches({t}, '^[0-9]{{4}}$') THEN TRY_CAST({t} || '-{month:02d}-{day:02d}' AS DATE) "
+                f"WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') "
+                f"THEN CAST(TRY_STRPTIME({t}, '%Y-%m-%d') AS DATE) END")
+    c.append(("periods", f"""
+        SELECT site_id, use_imerg, CAST(greatest(start_year, {config.EARLIEST_YEAR}) AS INTEGER) AS start_year,
+               CAST(least(end_year, {as_of.year}) AS INTEGER) AS end_year,
+               {bound("imerg_start", 1, 1, f"make_date(greatest(greatest(start_year, {config.EARLIEST_YEAR}), 2000), 6, 1)")}
+                 AS imerg_start,
+               {bound("imerg_end", 12, 31, f"DATE '{yesterday.isoformat()}'")} AS imerg_end
+        FROM sites"""))
+    c.append(("spine", f"""
+        SELECT site_id, CAST(unnest(generate_series(greatest(imerg_start, DATE '{config.IMERG_FIRST_DAY.isoformat()}'),
+                                                     least(imerg_end, DATE '{yesterday.isoformat()}'),
+                                                     INTERVAL 1 DAY)) AS DATE) AS date
+        FROM periods
+        WHERE use_imerg AND imerg_start IS NOT NULL AND imerg_end IS NOT NULL
+          AND greatest(imerg_start, DATE '{config.IMERG_FIRST_DAY.isoformat()}') <= least(imerg_end, DATE '{yesterday.isoformat()}')"""))
+    c.append(("routed", f"""
+        SELECT site_id, date, CASE WHEN date > DATE '{cutoff.isoformat()}' THEN 'Late' ELSE 'Final' END AS product
+        FROM spine"""))
+    c.append(("snap", """
+        SELECT site_id,
+               CAST(greatest(0, least(1799, round_even((lat + 89.95) / 0.1, 0))) AS INTEGER) AS lat_idx,
+               CAST(greatest(0, least(3599, round_even((lon + 179.95) / 0.1, 0))) AS INTEGER) AS lon_idx
+        FROM located_sites"""))
+    c.append(("imerg_grid", """
+        SELECT date, product, lat_idx, lon_idx, arg_min(precip_imerg, ingest_seq) AS precip_imerg
+        FROM imerg_rows WHERE precip_imerg IS NOT NULL GROUP BY ALL"""))
+    c.append(("imerg_best_product", """
+        SELECT site_id, date, product, arg_min(precip_imerg, ingest_seq) AS precip_imerg
+        FROM imerg_rows WHERE precip_imerg IS NOT NULL GROUP BY ALL"""))
+
+    # -------------------------------------------------------- saved series
+    c.append(("saved_files", """
+        SELECT site_id, source, file_name, saved_at, min(body) AS body FROM saved_series GROUP BY ALL"""))
+    c.append(("saved_lines", """
+        SELECT site_id, source, file_name, saved_at, string_split(lines[1], ',') AS hdr,
+               CAST(i - 1 AS INTEGER) AS line_no, string_split(lines[i], ',') AS f
+        FROM (SELECT *, unnest(range(2, len(lines) + 1)) AS i
+              FROM (SELECT *, string_split_regex(body, '\\r?\\n') AS lines FROM saved_files) x) y
+        WHERE lines[i] <> ''"""))
+    c.append(("saved_cells", f"""
+        SELECT site_id, source, saved_at, file_name, line_no, TRY_CAST(trim(f[1]) AS DATE) AS date,
+               trim(hdr[j]) AS variable,
+               CASE WHEN regexp_matches(trim(f[j]), '{NUMBER}') THEN TRY_CAST(trim(f[j]) AS DOUBLE) END AS value
+        FROM (SELECT *, unnest(range(2, len(hdr) + 1)) AS j FROM saved_lines) x"""))
+    c.append(("saved_long", """
+        SELECT site_id, source, date, variable, value
+        FROM (SELECT *, row_number() OVER (PARTITION BY site_id, source, date, variable
+                                           ORDER BY saved_at DESC, file_name DESC, line_no) AS rn
+              FROM saved_cells WHERE date IS NOT NULL) x
+        WHERE rn = 1"""))
+
+    # ---------------------------------------------------------- box search
+    def box(radius):
+        return f"""
+        SELECT s.site_id, t.station_id
+        FROM station_sites s, stations_dim t
+        WHERE abs(t.lat - s.lat) <= {radius} / 111.0
+          AND least(abs(t.lon - s.lon) % 360, 360 - abs(t.lon - s.lon) % 360)
+              <= least(180.0, coalesce({radius} / nullif(111.0 * cos(radians(s.lat)), 0), 180.0))"""
+    c.append(("box_r", box("s.radius_km")))
+    c.append(("box_2r", box("(2 * s.radius_km)")))
+
     return c
 
 
@@ -506,5 +579,118 @@ _FINALS = {
 }
 
 
+def _granule_case() -> str:
+    from hydroclim.operators.satellite import GRANULE_NAMES
+    whens = []
+    for product, pattern in GRANULE_NAMES.items():
+        prefix, suffix = pattern.split("{D}")
+        whens.append(f"WHEN '{product}' THEN '{prefix}' || strftime(r.date, '%Y%m%d') || '{suffix}'")
+    return "CASE r.product " + " ".join(whens) + " END"
+
+
+_GRANULE_CASE = _granule_case()
+
+
+def _profile_sql() -> str:
+    parts = []
+    datasets = [("ERA5Land", "era5_daily", _ERA5_VARS), ("POWER", "power_daily", _POWER_VARS),
+                ("IMERG", "imerg_daily", ["precip_imerg"]), ("ECCC", "station_series", _STATION_VARS)]
+    for name, table, cols in datasets:
+        for v in cols:
+            parts.append(f"""SELECT '{name}' AS dataset, site_id, '{v}' AS variable, count(*) AS n_rows,
+                min(date) AS first_date, max(date) AS last_date, count({v}) AS n_non_null,
+                count(*) - count({v}) AS n_null, avg({v}) AS mean, min({v}) AS min_value, max({v}) AS max_value
+                FROM {table} GROUP BY site_id""")
+    return " UNION ALL ".join(parts)
+
+
+def _quarantine_sql() -> str:
+    def reason(src, data_test):
+        return f"""CASE WHEN status IS NULL OR body IS NULL THEN 'no_response'
+            WHEN status <> 200 THEN 'http_status'
+            WHEN contains(lower(left(body, 200)), '<html') THEN 'html'
+            WHEN NOT (json_valid(body) AND json_type(body) = 'OBJECT') THEN 'not_json'
+            WHEN {data_test} THEN 'no_data' END"""
+    era5 = reason("era5", "json_type(json_extract(body, '$.daily')) IS DISTINCT FROM 'OBJECT'")
+    power = reason("power", "json_type(json_extract(body, '$.properties.parameter')) IS DISTINCT FROM 'OBJECT'")
+    cat = reason("catalog", "json_type(json_extract(body, '$.features')) IS DISTINCT FROM 'ARRAY'")
+    return f"""SELECT * FROM (
+        SELECT 'era5' AS source, response_id AS id, site_id, status, {era5} AS reason FROM era5_responses
+        UNION ALL SELECT 'power', response_id, site_id, status, {power} FROM power_responses
+        UNION ALL SELECT 'catalog', response_id, site_id, status, {cat} FROM catalog_responses
+        UNION ALL SELECT 'imerg', r.response_id, r.site_id, r.status,
+            CASE WHEN r.status IS NULL OR r.body IS NULL THEN 'no_response' WHEN r.status <> 200 THEN 'http_status'
+                 WHEN contains(lower(left(r.body, 200)), '<html') THEN 'html'
+                 WHEN d.precip_imerg IS NULL THEN 'no_data' END
+            FROM imerg_responses r JOIN imerg_rows d ON r.response_id = d.response_id
+        UNION ALL SELECT 'station_file', f.file_id, CAST(NULL AS BIGINT), f.status,
+            CASE WHEN f.status IS NULL OR f.body IS NULL THEN 'no_response' WHEN f.status <> 200 THEN 'http_status'
+                 WHEN contains(lower(left(t.text, 200)), '<html') THEN 'html'
+                 WHEN NOT (length(t.text) >= 100 AND contains(t.text, 'Date/Time')) THEN 'no_data' END
+            FROM station_files f LEFT JOIN station_text t ON f.file_id = t.file_id) q
+        WHERE reason IS NOT NULL"""
+
+
+_FINALS.update({
+    "normalize_period": """SELECT site_id, start_year, end_year, imerg_start, imerg_end,
+        coalesce(imerg_start IS NOT NULL AND imerg_end IS NOT NULL AND start_year <= end_year, FALSE) AS valid
+        FROM periods""",
+    "imerg_date_spine": "SELECT site_id, date FROM spine",
+    "imerg_product_routing": "SELECT * FROM routed",
+    "imerg_product_day_counts": """SELECT site_id, count(*) FILTER (WHERE product = 'Final') AS final_days,
+        count(*) FILTER (WHERE product = 'Late') AS late_days, count(*) AS total_days FROM routed GROUP BY site_id""",
+    "granule_manifest": f"""SELECT r.site_id, r.date, r.product,
+        strftime(r.date, '%Y/%m/') || {_GRANULE_CASE} AS path,
+        '[0][' || s.lon_idx || '][' || s.lat_idx || ']' AS selector
+        FROM routed r JOIN snap s ON r.site_id = s.site_id""",
+    "imerg_grid_lookup": """SELECT r.site_id, r.date, r.product, s.lat_idx, s.lon_idx, g.precip_imerg
+        FROM routed r JOIN snap s ON r.site_id = s.site_id
+        LEFT JOIN imerg_grid g ON g.date = r.date AND g.product = r.product AND g.lat_idx = s.lat_idx
+                               AND g.lon_idx = s.lon_idx""",
+    "imerg_missing_days": """SELECT site_id, date FROM spine s WHERE NOT EXISTS (
+        SELECT 1 FROM imerg_daily d WHERE d.site_id = s.site_id AND d.date = s.date AND d.precip_imerg IS NOT NULL)""",
+    "imerg_patch_missing": """SELECT v.site_id, v.date, coalesce(v.value, d.precip_imerg) AS precip_imerg,
+        v.value IS NULL AND d.precip_imerg IS NOT NULL AS patched
+        FROM saved_long v LEFT JOIN (SELECT * FROM imerg_daily WHERE precip_imerg IS NOT NULL) d
+          ON v.site_id = d.site_id AND v.date = d.date
+        WHERE v.source = 'IMERG' AND v.variable = 'precip_imerg'""",
+    "retry_candidates": """SELECT d.site_id, d.date FROM imerg_daily d
+        JOIN (SELECT site_id FROM imerg_daily GROUP BY site_id
+              HAVING count(*) FILTER (WHERE precip_imerg IS NULL) > 0
+                 AND count(*) FILTER (WHERE precip_imerg IS NULL) < 0.5 * count(*)) s ON d.site_id = s.site_id
+        WHERE d.precip_imerg IS NULL""",
+    "imerg_late_final_revisions": """SELECT f.site_id, f.date, f.precip_imerg AS final_value, l.precip_imerg AS late_value,
+        f.precip_imerg - l.precip_imerg AS diff
+        FROM imerg_best_product f JOIN imerg_best_product l
+          ON f.site_id = l.site_id AND f.date = l.date AND f.product = 'Final' AND l.product = 'Late'""",
+    "saved_series_reload": "SELECT * FROM saved_long",
+    "snapshot_health": """SELECT f.site_id, f.source, f.file_name, f.saved_at, coalesce(n_rows, 0) AS n_rows,
+        coalesce(n_with_data, 0) AS n_with_data, coalesce(head_has_data, FALSE) AS head_has_data,
+        coalesce(n_rows, 0) > 0 AND coalesce(head_has_data, FALSE) AS usable
+        FROM saved_files f LEFT JOIN (
+          SELECT site_id, source, file_name, saved_at, count(*) AS n_rows,
+                 count(*) FILTER (WHERE len(list_filter(f[2:], lambda x: trim(x) <> '')) > 0) AS n_with_data,
+                 bool_or(len(list_filter(f[2:], lambda x: trim(x) <> '')) > 0) FILTER (WHERE line_no <= 20)
+                   AS head_has_data
+          FROM saved_lines GROUP BY ALL) l
+        USING (site_id, source, file_name, saved_at)""",
+    "station_radius_fallback": """SELECT s.site_id,
+        CASE WHEN a.n > 0 THEN s.radius_km WHEN b.n > 0 THEN 2 * s.radius_km END AS radius_used,
+        coalesce(a.n, b.n, 0) AS n_candidates
+        FROM station_sites s
+        LEFT JOIN (SELECT site_id, count(*) AS n FROM box_r GROUP BY site_id) a ON s.site_id = a.site_id
+        LEFT JOIN (SELECT site_id, count(*) AS n FROM box_2r GROUP BY site_id) b
+          ON s.site_id = b.site_id AND a.site_id IS NULL""",
+    "station_manifest_export": _FINALS["station_roles"],
+    "fill_audit": "SELECT site_id, variable, donor, count(*) AS n_filled FROM (" + " UNION ALL ".join(
+        f"SELECT site_id, '{v}' AS variable, s_{v} AS donor FROM station_detail WHERE {v} IS NOT NULL AND r_{v} > 1"
+        for v in _STATION_VARS) + " UNION ALL " + " UNION ALL ".join(
+        f"SELECT site_id, '{v}', 'POWER' FROM merged_detail WHERE _era5_{v} IS NULL AND {pwc} IS NOT NULL"
+        for v, pwc in _FALLBACK.items()) + ") x GROUP BY ALL",
+    "column_profile": _profile_sql(),
+    "payload_quarantine": _quarantine_sql(),
+})
+
+
 #: Query name -> DuckDB SQL computing the same rows.
 ORACLE_SQL: dict[str, str] = {name: _with(final) for name, final in _FINALS.items()}
