@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hydroclim.functions.calendar import with_calendar
 from hydroclim.operators import climatology, ingest, merge, quality, satellite, stations, summaries
-from hydroclim.plans.workload import Workload
+from hydroclim.plans.workload import Workload, run_concurrently
 from hydroclim.sources import sinks
 from hydroclim.sources.era5 import ERA5_VARIABLES
 from hydroclim.sources.power import POWER_VARIABLES
@@ -506,11 +506,13 @@ def site_report_tables(spark: SparkSession, base: str) -> DataFrame:
         "coverage": summaries.source_coverage(eligible),
         "station_index": stations.station_roles(w.selected_stations, w.stations),
     }
-    index = None
     root = w.folder("reports")
-    for name, df in reports.items():
-        path = f"{root}/{name}"
-        df.write.parquet(path)
+    paths = {name: f"{root}/{name}" for name in reports}
+    # The reports are independent jobs over the stored tables; they run at once.
+    run_concurrently({name: (lambda df=df, path=paths[name]: df.write.parquet(path))
+                      for name, df in reports.items()})
+    index = None
+    for name, path in paths.items():
         counts = (spark.read.parquet(path).groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows"))
                   .select(F.lit(name).alias("report"), "site_id", F.col("n_rows").cast("long"),
                           F.lit(path).alias("path")))

@@ -13,7 +13,10 @@ stored table, not a re-run of the whole lineage.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,21 @@ from hydroclim.sources.power import decode_power
 from hydroclim.sources.saved_series import saved_series_long
 from hydroclim.sources.tables import read_table
 
+T = TypeVar("T")
+
+#: How many independent jobs are submitted at once. Small jobs (one site
+#: table, one report) then share the executors instead of queueing.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = CONCURRENT_JOBS) -> dict[str, T]:
+    """Run independent Spark actions from driver threads; results by name."""
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 class Workload:
     """Lazy intermediate tables for the landed tables under ``base``."""
@@ -49,6 +67,15 @@ class Workload:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def prefetch(self, *names: str) -> None:
+        """Build the named stored tables at once.
+
+        The names must not depend on one another (each is its own job from
+        the landed tables); ones already built are skipped.
+        """
+        todo = [n for n in names if n not in self.__dict__]
+        run_concurrently({n: (lambda n=n: getattr(self, n)) for n in todo})
+
     # ---- landed tables -------------------------------------------------
     @cached_property
     def sites(self) -> DataFrame:
@@ -109,6 +136,7 @@ class Workload:
 
     @cached_property
     def selected_stations(self) -> DataFrame:
+        self.prefetch("stations", "station_daily")
         selected = stations.select_stations(self.sites, self.ranked_stations, self.station_daily)
         return self.materialize(selected, "selected_stations")
 
@@ -123,6 +151,7 @@ class Workload:
     # ---- merge and climatology ------------------------------------------
     @cached_property
     def merged_detail(self) -> DataFrame:
+        self.prefetch("era5_daily", "power_daily", "imerg_daily", "stations", "station_daily")
         detail = merge.merged_detail(self.era5_daily, self.power_daily, self.imerg_daily, self.station_series)
         return self.materialize(detail, "merged_detail")
 
