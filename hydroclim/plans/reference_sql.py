@@ -631,7 +631,46 @@ def _quarantine_sql() -> str:
         WHERE reason IS NOT NULL"""
 
 
+def _backfill_sql() -> str:
+    import datetime as _dt
+    as_of = config.DEFAULT_AS_OF
+    era5_end = as_of - _dt.timedelta(days=config.ERA5_LAG_DAYS)
+    e, p = config.ERA5_WINDOW_YEARS, config.POWER_WINDOW_YEARS
+    return f"""
+        SELECT site_id, 'ERA5Land' AS source, make_date(cs, 1, 1) AS window_start,
+               CASE WHEN least(cs + {e - 1}, end_year) >= {era5_end.year} THEN DATE '{era5_end.isoformat()}'
+                    ELSE make_date(least(cs + {e - 1}, end_year), 12, 31) END AS window_end
+        FROM (SELECT site_id, end_year, unnest(range(start_year, end_year + 1, {e})) AS cs
+              FROM sites WHERE start_year <= end_year) x
+        WHERE cs <= {era5_end.year}
+        UNION ALL
+        SELECT site_id, 'POWER', make_date(cs, 1, 1),
+               least(make_date(least(cs + {p - 1}, end_year), 12, 31), DATE '{as_of.isoformat()}')
+        FROM (SELECT site_id, end_year,
+                     unnest(range(greatest(start_year, {config.POWER_FIRST_YEAR}), end_year + 1, {p})) AS cs
+              FROM sites WHERE start_year <= end_year) y"""
+
+
+def _column_resolution_sql() -> str:
+    # Headers are reported as written, so the body is decoded as UTF-8 here
+    # rather than kept with escaped bytes.
+    names = {"precip_eccc": "col_precip", "temp_mean_eccc": "col_temp_mean", "temp_max_eccc": "col_temp_max",
+             "temp_min_eccc": "col_temp_min", "snow_ground_eccc": "col_snow_ground"}
+    pos = ", ".join(
+        f"hdr[list_position(list_transform(hdr, lambda h: contains(h, '{pat}') AND NOT contains(h, 'Flag') "
+        f"AND NOT contains(h, 'Date')), TRUE)] AS {names[v]}" for pat, v in STATION_MEASURES.items())
+    return f"""
+        SELECT u.file_id, u.station_key, u.year, {pos}
+        FROM station_usable u JOIN (
+          SELECT file_id, string_split(regexp_replace(regexp_replace(
+                   string_split_regex(regexp_replace(decode(body), '^\uFEFF', ''), '\r?\n')[1],
+                   '^"', ''), '"$', ''), '","') AS hdr
+          FROM station_files WHERE status = 200 AND body IS NOT NULL) h ON u.file_id = h.file_id"""
+
+
 _FINALS.update({
+    "backfill_windows": _backfill_sql(),
+    "station_column_resolution": _column_resolution_sql(),
     "normalize_period": """SELECT site_id, start_year, end_year, imerg_start, imerg_end,
         coalesce(imerg_start IS NOT NULL AND imerg_end IS NOT NULL AND start_year <= end_year, FALSE) AS valid
         FROM periods""",
