@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from hydroclim.functions.calendar import with_calendar
 from hydroclim.operators import climatology, ingest, merge, quality, satellite, stations, summaries
-from hydroclim.plans.workload import Workload, run_concurrently
+from hydroclim.plans.workload import Workload
+from hydroclim.session import run_concurrently
 from hydroclim.sources import sinks
 from hydroclim.sources.era5 import ERA5_VARIABLES
 from hydroclim.sources.power import POWER_VARIABLES
@@ -369,7 +370,10 @@ def anomaly_class_counts(spark: SparkSession, base: str) -> DataFrame:
 def merged_daily_build(spark: SparkSession, base: str) -> DataFrame:
     """The enriched merged table: 27 variables, calendar columns and, per
     variable, climatology, anomaly and z-score (NULL where not eligible)."""
-    w = Workload(spark, base)
+    return _merged_daily(Workload(spark, base))
+
+
+def _merged_daily(w: Workload) -> DataFrame:
     cols = ["site_id", "date", *MERGED_VARIABLES, "month", "year", "doy", "season", "water_year"]
     for v in MERGED_VARIABLES:
         cols += [f"{v}_cmean", f"{v}_cstd", f"{v}_anom", f"{v}_z"]
@@ -392,7 +396,7 @@ def daily_csv_export(spark: SparkSession, base: str) -> DataFrame:
         "POWER": w.power_daily,
         "IMERG": w.imerg_daily.select("site_id", "date", "precip_imerg"),
         "ECCC": w.station_series,
-        "MERGED": merged_daily_build(spark, base),
+        "MERGED": _merged_daily(w),
     }
     located = w.site_tags.select("site_id", "tag")
     report = sinks.daily_csv_export(datasets, located, w.folder("daily_csv"))

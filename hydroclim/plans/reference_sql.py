@@ -668,7 +668,23 @@ def _column_resolution_sql() -> str:
           FROM station_files WHERE status = 200 AND body IS NOT NULL) h ON u.file_id = h.file_id"""
 
 
+def _csv_report_sql() -> str:
+    def any_value(cols):
+        return " OR ".join(f"{c} IS NOT NULL" for c in cols)
+    # The merged file also carries calendar columns derived from the date, so
+    # every one of its rows has data.
+    datasets = [("ERA5Land", "era5_daily", any_value(_ERA5_VARS)), ("POWER", "power_daily", any_value(_POWER_VARS)),
+                ("IMERG", "imerg_daily", "precip_imerg IS NOT NULL"),
+                ("ECCC", "station_series", any_value(_STATION_VARS)), ("MERGED", "merged", "TRUE")]
+    parts = [f"""SELECT d.site_id, '{name}' AS dataset, '{name}_daily_' || t.tag || '.csv' AS file_name,
+                 count(*) AS n_rows, count(*) FILTER (WHERE {cond}) AS n_rows_with_data
+                 FROM {table} d JOIN ({_FINALS["location_labels"]}) t ON d.site_id = t.site_id GROUP BY ALL"""
+             for name, table, cond in datasets]
+    return " UNION ALL ".join(parts)
+
+
 _FINALS.update({
+    "daily_csv_export": _csv_report_sql(),
     "backfill_windows": _backfill_sql(),
     "station_column_resolution": _column_resolution_sql(),
     "normalize_period": """SELECT site_id, start_year, end_year, imerg_start, imerg_end,

@@ -13,17 +13,14 @@ stored table, not a re-run of the whole lineage.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hydroclim import config
 from hydroclim.functions.geo import location_display, location_tag
 from hydroclim.operators import climatology, ingest, merge, stations
-from hydroclim.session import run_folder
+from hydroclim.session import run_concurrently, run_folder
 from hydroclim.sources.catalog import decode_station_catalog, station_dimension
 from hydroclim.sources.era5 import decode_era5
 from hydroclim.sources.imerg import decode_imerg
@@ -31,22 +28,6 @@ from hydroclim.sources.power import decode_power
 from hydroclim.sources.saved_series import saved_series_long
 from hydroclim.sources.tables import read_table
 
-T = TypeVar("T")
-
-#: How many independent jobs are submitted at once. Small jobs (one site
-#: table, one report) then share the executors instead of queueing.
-CONCURRENT_JOBS = 4
-
-
-def run_concurrently(tasks: dict[str, Callable[[], T]], workers: int = CONCURRENT_JOBS) -> dict[str, T]:
-    """Run independent Spark actions from driver threads; results by name."""
-    if len(tasks) <= 1 or workers <= 1:
-        return {name: task() for name, task in tasks.items()}
-    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 class Workload:
     """Lazy intermediate tables for the landed tables under ``base``."""
 
