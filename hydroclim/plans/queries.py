@@ -391,6 +391,7 @@ def extremes_export(spark: SparkSession, base: str) -> DataFrame:
 def daily_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """Per-site daily CSV files of every non-empty source and the merged table."""
     w = Workload(spark, base)
+    w.prefetch_sources()
     datasets = {
         "ERA5Land": w.era5_daily,
         "POWER": w.power_daily,
@@ -408,6 +409,7 @@ def daily_csv_export(spark: SparkSession, base: str) -> DataFrame:
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per dataset, site and value column: counts, range and moments."""
     w = Workload(spark, base)
+    w.prefetch_sources()
     return summaries.column_profile({
         "ERA5Land": (w.era5_daily, ERA5_VARIABLES),
         "POWER": (w.power_daily, POWER_VARIABLES),

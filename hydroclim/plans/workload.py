@@ -57,6 +57,10 @@ class Workload:
         todo = [n for n in names if n not in self.__dict__]
         run_concurrently({n: (lambda n=n: getattr(self, n)) for n in todo})
 
+    def prefetch_sources(self) -> None:
+        """Build the daily source tables and the station dimension at once."""
+        self.prefetch("era5_daily", "power_daily", "imerg_daily", "stations", "station_daily")
+
     # ---- landed tables -------------------------------------------------
     @cached_property
     def sites(self) -> DataFrame:
@@ -132,7 +136,7 @@ class Workload:
     # ---- merge and climatology ------------------------------------------
     @cached_property
     def merged_detail(self) -> DataFrame:
-        self.prefetch("era5_daily", "power_daily", "imerg_daily", "stations", "station_daily")
+        self.prefetch_sources()
         detail = merge.merged_detail(self.era5_daily, self.power_daily, self.imerg_daily, self.station_series)
         return self.materialize(detail, "merged_detail")
 
