@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hydroclim.llm.pair_merging import WORD_END, PieceCache, merger, tokenizer_file, word_end_vocabulary
-from hydroclim.llm.quality import SPACE
 from hydroclim.llm.storage import numbered_within, read_documents
-from hydroclim.llm.textblocks import blocks
+from hydroclim.llm.textblocks import SPACE, blocks
 
 WORD_FILE = "word_bpe_49k.json"
 CAPACITY = 4096

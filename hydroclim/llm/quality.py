@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroclim.llm.storage import read_documents
-from hydroclim.llm.textblocks import blocks
+from hydroclim.llm.textblocks import SPACE, blocks, word_spans
 
 #: Words in the repeated sequences that are measured, with the largest share of
 #: a text's word characters that may lie in sequences found twice or more.
@@ -23,7 +23,6 @@ SYMBOLS = b"#*$%&|<>"
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
-SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 #: A random number for each byte value, so that runs of one byte hash well.
 BYTE_CODE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -89,18 +88,10 @@ def in_repeated_ngrams(words: np.ndarray, owner: np.ndarray, length: int) -> np.
 def measures(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     """Counts of each text in one block."""
     texts = len(bounds) - 1
-    solid = ~SPACE[data]
-    first, last = solid.copy(), solid.copy()
-    first[1:] &= ~solid[:-1]
-    last[:-1] &= ~solid[1:]
-    edge = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
-    first[edge] = solid[edge]
-    last[edge - 1] = solid[edge - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    starts, ends, owner = word_spans(data, bounds)
     sums = lambda flags: np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
     per_text = lambda flags: np.diff(sums(flags)[bounds])
-    letters = sums(solid & ((data & 0xC0) != 0x80))
-    owner = np.searchsorted(bounds, starts, "right") - 1
+    letters = sums(~SPACE[data] & ((data & 0xC0) != 0x80))
     size = letters[ends] - letters[starts]
     hasher = SpanHasher(data)
     words = hasher(starts, ends)

@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 #: Bytes of text that numpy works on at once; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
 
+#: ASCII white space, which separates words.
+SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+
 
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts (null: empty) end to end as UTF-8 bytes, and the offset of each text plus the end."""
@@ -43,3 +46,28 @@ def gathered(flat: np.ndarray, ends: np.ndarray, index: np.ndarray) -> tuple[np.
     size = (ends[1:] - ends[:-1])[index]
     offsets = np.concatenate([[0], np.cumsum(size)])
     return flat[np.repeat(ends[:-1][index] - offsets[:-1], size) + np.arange(offsets[-1])], offsets
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word of a block, and the text that it belongs to."""
+    solid = ~SPACE[data]
+    first, last = solid.copy(), solid.copy()
+    first[1:] &= ~solid[:-1]
+    last[:-1] &= ~solid[1:]
+    edge = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
+    first[edge] = solid[edge]
+    last[edge - 1] = solid[edge - 1]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(bounds, starts, "right") - 1
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """``data`` with A to Z in lower case."""
+    return data + 32 * ((data >= 65) & (data <= 90)).astype(np.uint8)
+
+
+def lowered_words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of a block in lower case, each distinct word held once, and the text of each."""
+    starts, ends, owner = word_spans(data, bounds)
+    words = sliced(lowered(data)[~SPACE[data]], np.concatenate([[0], np.cumsum(ends - starts)]))
+    return words.cast(pa.binary()).dictionary_encode(), owner
