@@ -156,6 +156,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.withColumn("score", score(docs["text"]))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` without the rows that score 0.5 or more, columns unchanged."""
+    whole = docs.select("doc_id", "text", F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
+    return score_toxicity(whole, labels).filter("score < 0.5").select("_doc.*")
+
+
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its toxicity score and prediction."""
     scored = score_toxicity(read_documents(spark, base).select("doc_id", "text"), spark.read.parquet(f"{base}/labels.parquet"))
