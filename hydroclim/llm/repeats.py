@@ -17,7 +17,7 @@ from hydroclim.llm.textblocks import blocks, joined_bytes
 #: Bytes that must repeat.
 MATCH = 100
 #: Length of the short strings that choose which suffixes are indexed.
-GRAM = 24
+GRAM = 48
 #: Bits of a place that hold the offset in the text; the bits above tell apart texts that share an id.
 OFFSET_BITS = 40
 OFFSET = (1 << OFFSET_BITS) - 1
@@ -204,7 +204,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
                                 F.when(F.col("ranges").isNull(), F.sha2("text", 256)).alias("kept_sha256"),
                                 F.when(F.col("ranges").isNotNull(), F.col("text")).alias("text")), "repeated-passages")
     touched = rows.filter("ranges IS NOT NULL").select("doc_id", "tag", "n_bytes", "text", "ranges")
-    open_rows = touched.filter(F.exists("ranges", lambda r: ~r["again"])).dropDuplicates(["doc_id", "tag"])
+    open_rows = touched.filter(F.exists("ranges", lambda r: ~r["again"]))
     more = listed(compared(open_rows.mapInArrow(strings, ENTRY)).filter("again")).withColumnRenamed("ranges", "more")
     certain = F.filter("ranges", lambda r: r["again"])
     result = (touched.join(more, same(touched, more), "left")
