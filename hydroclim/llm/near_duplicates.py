@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hydroclim.llm.quality import BASE, SpanHasher, mixed
@@ -17,8 +17,11 @@ from hydroclim.llm.textblocks import blocks, lowered, word_spans
 SKETCH_BITS = 18
 #: Sets under this size index pairs of frequent shingles, larger ones single shingles; sets that could be similar to both kinds do both.
 PAIRED_UNDER = 48
-#: Rounds that compare each set with one other set per shared signature before the rest is compared in full.
-STAR_ROUNDS = 2
+#: Sets that share a signature are compared each with each up to this number, and above it with so many chosen ones first.
+CROWD = 64
+CENTRES = 3
+#: Bits of the parity map of each set.
+PARITY_BITS = 1024
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -100,8 +103,19 @@ class Signer:
                 sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[rows], pa.array(np.diff(ends)), pa.array(set_ids(shingles, ends)),
-                     pa.array([self.signatures(one).view(np.int64) for one in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "signatures"])
+                     pa.array([self.signatures(one).view(np.int64) for one in sets], pa.list_(pa.int64())),
+                     pa.array(list(parities(shingles, owner, len(sets))), pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "set_id", "signatures", "parity"])
+
+
+def parities(shingles: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """For each set, whether an odd number of its shingles falls on each bit.
+
+    Two sets differ in at least as many shingles as their maps differ in bits.
+    """
+    cells = owner * PARITY_BITS + (mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(cells, minlength=texts * PARITY_BITS).reshape(texts, PARITY_BITS) % 2
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
 def set_ids(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -119,8 +133,22 @@ def sets_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 ["set_id", "shingles"])
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` that sizes and parity maps do not rule out."""
+    left, right = (known.select(F.col("set_id").alias(name), F.col("n").alias(f"_n{name}"), F.col("parity").alias(f"_{name}")) for name in "ab")
+    differ = F.aggregate(F.zip_with("_a", "_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    return (pairs.distinct().join(left, "a").join(right, "b")
+            .filter((100 + percent) * differ <= (100 - percent) * (F.col("_na") + F.col("_nb"))).select("a", "b"))
+
+
+def similar(docs: DataFrame, signed: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, compared in full."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    # Of equal sets one document is read: the one with the smallest id.
+    chosen = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id", "left_semi").select("doc_id")
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text")
+    sets = stored(texts.mapInArrow(lambda batches: sets_of(batches, length), "set_id long, shingles array<long>")
+                  .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "similar-sets")
     left, right = (sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}")) for name in "ab")
     both = F.size(F.array_intersect("_a", "_b"))
     return (pairs.join(left, "a").join(right, "b")
@@ -154,42 +182,43 @@ def components(labels: DataFrame, links: DataFrame) -> DataFrame:
 def linked_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -> DataFrame:
     """``node, label`` for each set that shares a signature with another: sets with one label are connected by links.
 
-    Sets that share a signature are first compared with one of them only, so a
-    large group of near copies costs one comparison each. Then, where sets of
-    several groups still share a signature, those outside its largest group
-    are compared with all others.
+    Small crowds around a signature are compared pair by pair, large ones with
+    a few of their members only, so a large group of near copies costs a few
+    comparisons each. Where a large crowd still holds several groups, the sets
+    outside its largest group are then compared with all others.
     """
-    entries = signed.groupBy("set_id", "n_shingles").agg(F.first("signatures").alias("signatures"))
-    entries = entries.select("set_id", F.col("n_shingles").alias("n"), F.explode("signatures").alias("sign"))
-    shared = entries.groupBy("sign").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1").select("sign")
-    entries = stored(entries.join(shared, "sign"), "similar-signatures")
-    nodes = entries.select(F.col("set_id").alias("node")).distinct()
-    labels = stored(nodes.withColumn("label", F.col("node")), "similar-labels")
-
-    # Of equal sets one document is read: the one with the smallest id.
-    chosen = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(nodes.withColumnRenamed("node", "set_id"), "set_id", "left_semi")
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    sets = stored(texts.mapInArrow(lambda batches: sets_of(batches, length), "set_id long, shingles array<long>")
-                  .dropDuplicates(["set_id"]), "similar-sets")
+    by_sign = Window.partitionBy("sign")
+    entries = (signed.select("set_id", F.col("n_shingles").alias("n"), F.explode("signatures").alias("sign")).repartition("sign")
+               .groupBy("sign", "set_id").agg(F.first("n").alias("n"))
+               .withColumn("sets", F.count(F.lit(1)).over(by_sign)).filter("sets > 1"))
+    entries = stored(entries, "similar-signatures")
+    nodes = entries.select("set_id").distinct()
+    known = stored(signed.select("set_id", F.col("n_shingles").alias("n"), "parity").join(nodes, "set_id", "left_semi")
+                   .dropDuplicates(["set_id"]), "similar-parities")
+    labels = nodes.select(F.col("set_id").alias("node"), F.col("set_id").alias("label"))
 
     close = (F.col("n") * 100 >= F.col("other_n") * percent) & (F.col("other_n") * 100 >= F.col("n") * percent)
-    for turn in range(STAR_ROUNDS):
-        now = entries.join(labels.withColumnRenamed("node", "set_id"), "set_id")
-        centre = now.groupBy("sign").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), F.col("set_id").alias("other"),
-                                                        F.col("n").alias("other_n"), F.col("label").alias("other_label"))).alias("c"))
-        pairs = (now.join(centre, "sign").select("set_id", "n", "label", "c.*").filter(close & (F.col("label") != F.col("other_label")))
-                 .select(F.col("set_id").alias("a"), F.col("other").alias("b")).distinct())
-        labels = components(labels, similar(pairs, sets, percent))
-
-    now = stored(entries.join(labels.withColumnRenamed("node", "set_id"), "set_id"), "similar-rest")
+    other = entries.select("sign", F.col("set_id").alias("other"), F.col("n").alias("other_n"))
+    small = entries.filter(F.col("sets") <= CROWD).join(other, "sign").filter(close & (F.col("set_id") < F.col("other")))
+    large = entries.filter(F.col("sets") > CROWD)
+    pairs = small.select(F.col("set_id").alias("a"), F.col("other").alias("b"))
+    for turn in range(CENTRES):
+        centre = large.groupBy("sign").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), F.col("set_id").alias("other"),
+                                                          F.col("n").alias("other_n"))).alias("c")).select("sign", "c.*")
+        star = large.join(centre, "sign").filter(close & (F.col("set_id") != F.col("other")))
+        pairs = pairs.union(star.select(F.least("set_id", "other"), F.greatest("set_id", "other")))
+    pairs = stored(possible(pairs, known, percent), "similar-pairs")
+    labels = components(labels, similar(docs, signed, pairs, length, percent))
+
+    now = stored(large.join(labels.withColumnRenamed("node", "set_id"), "set_id"), "similar-rest")
     sizes = now.groupBy("sign", "label").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("sign").agg(F.max(F.struct("members", "label")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    largest = largest.filter("groups > 1").select("sign", F.col("top.label").alias("top"))
-    outside = now.join(largest, "sign").filter("label != top").drop("top")
+    outside = now.join(largest.filter("groups > 1").select("sign", F.col("top.label").alias("top")), "sign").filter("label != top")
     others = now.select("sign", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-    pairs = (outside.join(others, "sign").filter(close & (F.col("label") != F.col("other_label")))
-             .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct())
-    return components(labels, similar(pairs, sets, percent))
+    rest = (outside.join(others, "sign").filter(close & (F.col("label") != F.col("other_label")))
+            .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
+    rest = stored(possible(rest, known, percent).join(pairs, ["a", "b"], "left_anti"), "similar-pairs")
+    return labels if rest.isEmpty() else components(labels, similar(docs, signed, rest, length, percent))
 
 
 def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
@@ -201,7 +230,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     """
     signer = Signer(frequent_slots(docs, length), length, percent)
     signed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: signer(batches), "doc_id long, n_shingles long, set_id long, signatures array<long>"), "similar-signed")
+        lambda batches: signer(batches), "doc_id long, n_shingles long, set_id long, signatures array<long>, parity array<long>"), "similar-signed")
     labels = linked_sets(docs, signed.filter("n_shingles > 0 AND doc_id IS NOT NULL"), length, percent)
     named = (signed.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("group", F.coalesce("label", "set_id")))
