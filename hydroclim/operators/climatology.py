@@ -185,10 +185,8 @@ def ranked_extremes(anoms_wide: DataFrame, threshold: float = config.Z_THRESHOLD
     """
     a = daily_anomalies(anoms_wide, variables, extra=("season", "water_year"))
     ext = a.where(F.abs(F.col("z")) >= threshold)
-    # z is compared at 1e-9 so that equal scores carrying floating-point noise
-    # tie and fall back to the date order.
     rank = F.row_number().over(Window.partitionBy("site_id", "variable")
-                               .orderBy(F.round("z", 9).desc(), "date"))
+                               .orderBy(F.desc("z"), "date"))
     return ext.select("site_id", "variable", "date", "season", "water_year", "value", "cmean", "z",
                       registry_lookup(F.col("variable"), SOURCE_LABEL).alias("source"),
                       rank.cast("int").alias("rank_in_variable"))

@@ -9,6 +9,8 @@ folder named by ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from hydroclim.session import run_concurrently
 from hydroclim.sources import sinks
 from hydroclim.sources.era5 import ERA5_VARIABLES
 from hydroclim.sources.power import POWER_VARIABLES
+from hydroclim.session import checkpoint_root
 from hydroclim.sources.registry import MERGED_VARIABLES
 from hydroclim.sources.saved_series import snapshot_health as _snapshot_health
 from hydroclim.sources.station_csv import STATION_VARIABLES, decode_station_csv as _decode_station_csv
@@ -119,34 +122,35 @@ def era5_mean_temp_source(spark: SparkSession, base: str) -> DataFrame:
                                                 F.col("n_mean").cast("long"))
 
 
-def _stream_folder(spark: SparkSession, job: str) -> str:
-    return Workload(spark, "").folder(job)
+def _stream_folder(spark: SparkSession, base: str, job: str) -> str:
+    """The same folder for the same landed tables, so that a later run resumes where the last one ended."""
+    return f"{checkpoint_root(spark)}/hydroclim/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def imerg_resumable_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Satellite responses ingested as a restartable stream; earliest valid value per day."""
-    t = stream_ingest.ingest_all(spark, base, "imerg_responses", _stream_folder(spark, "imerg_stream"),
+    t = stream_ingest.ingest_all(spark, base, "imerg_responses", _stream_folder(spark, base, "imerg_stream"),
                                  stream_ingest.IMERG_OUTPUTS, stream_ingest.imerg_daily_from_store)
     return t.select("site_id", "date", "precip_imerg", "product", "n_attempts")
 
 
 def era5_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The ERA5 daily table maintained from a restartable stream of responses."""
-    t = stream_ingest.ingest_all(spark, base, "era5_responses", _stream_folder(spark, "era5_stream"),
+    t = stream_ingest.ingest_all(spark, base, "era5_responses", _stream_folder(spark, base, "era5_stream"),
                                  stream_ingest.ERA5_OUTPUTS, stream_ingest.era5_daily_from_store)
     return t.select("site_id", "date", *ERA5_VARIABLES)
 
 
 def power_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The POWER daily table maintained from a restartable stream of responses."""
-    t = stream_ingest.ingest_all(spark, base, "power_responses", _stream_folder(spark, "power_stream"),
+    t = stream_ingest.ingest_all(spark, base, "power_responses", _stream_folder(spark, base, "power_stream"),
                                  stream_ingest.POWER_OUTPUTS, stream_ingest.power_daily_from_store)
     return t.select("site_id", "date", *POWER_VARIABLES)
 
 
 def station_file_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The station daily table maintained from a restartable stream of downloads."""
-    t = stream_ingest.ingest_all(spark, base, "station_files", _stream_folder(spark, "station_stream"),
+    t = stream_ingest.ingest_all(spark, base, "station_files", _stream_folder(spark, base, "station_stream"),
                                  stream_ingest.STATION_OUTPUTS, stream_ingest.station_daily_from_store)
     return t.select("station_key", "date", *STATION_VARIABLES)
 

@@ -33,29 +33,23 @@ def saved_series_long(saved: DataFrame) -> DataFrame:
     The first column of each file is ``date``; every other column is a
     variable named as written. Empty or non-numeric fields give NULL values
     (kept). When several files of a site and source hold a date, the file
-    saved last wins.
+    saved last owns it: variables that only older files have are left out.
     """
-    lines = _data_lines(_distinct_files(saved))
-    cells = lines.select(
-        *_FILE_KEY, "line_no",
-        F.try_to_date(F.trim(F.get(F.col("_fields"), 0)), "yyyy-MM-dd").alias("date"),
-        F.posexplode(F.slice("_header", 2, 1 << 20)).alias("_i", "variable"),
-        "_fields")
-    cells = cells.select(
-        "site_id", "source", "saved_at", "file_name", "line_no", "date",
-        F.trim("variable").alias("variable"),
-        parse_decimal(F.get(F.col("_fields"), F.col("_i") + 1), DECIMAL_WITH_EXPONENT).alias("value"))
-    winner = F.max_by("value", F.struct("saved_at", "file_name", F.negative("line_no")))
-    return (cells.where(F.col("date").isNotNull())
-            .groupBy("site_id", "source", "date", "variable")
-            .agg(winner.alias("value")))
+    lines = _data_lines(_distinct_files(saved)).withColumn(
+        "date", F.try_to_date(F.trim(F.get(F.col("_fields"), 0)), "yyyy-MM-dd"))
+    latest = F.max_by(F.struct("_header", "_fields"), F.struct("saved_at", "file_name", F.negative("line_no")))
+    owned = lines.where(F.col("date").isNotNull()).groupBy("site_id", "source", "date").agg(latest.alias("_line"))
+    cells = owned.select("site_id", "source", "date", F.posexplode("_line._header").alias("_i", "variable"), "_line._fields")
+    return (cells.where(F.col("_i") > 0)
+            .select("site_id", "source", "date", F.trim("variable").alias("variable"),
+                    parse_decimal(F.get(F.col("_fields"), F.col("_i")), DECIMAL_WITH_EXPONENT).alias("value")))
 
 
 def snapshot_health(saved: DataFrame) -> DataFrame:
     """Per saved file: rows, rows with any data, and whether the head has data."""
     files = _distinct_files(saved)
     lines = _data_lines(files).withColumn(
-        "_has_data", F.exists(F.slice("_fields", 2, 1 << 20), lambda f: F.trim(f) != ""))
+        "_has_data", F.exists(F.slice("_fields", F.lit(2), F.size("_fields")), lambda f: F.trim(f) != ""))
     stats = (lines.groupBy(*_FILE_KEY)
              .agg(F.count("*").alias("n_rows"),
                   F.count_if("_has_data").alias("n_with_data"),

@@ -29,7 +29,7 @@ def test_daily_csv_round_trip(spark, tmp_path):
     tags = spark.createDataFrame([(1, "50.0000N_123.0000W")], "site_id long, tag string")
     report = sinks.daily_csv_export({"ERA5Land": df}, tags, str(tmp_path))
     assert rows_of(report, "file_name", "n_rows", "n_rows_with_data") == [("ERA5Land_daily_50.0000N_123.0000W.csv", 2, 2)]
-    files = sorted(glob.glob(os.path.join(tmp_path, "ERA5Land", "file_name=*", "*.csv")))
+    files = sorted(glob.glob(os.path.join(tmp_path, "ERA5Land", "site_id=1", "file_name=*", "*.csv")))
     text = "".join(open(f).read() for f in files)
     lines = [line for line in text.splitlines() if not line.startswith("date")]
     assert lines == ["2020-01-01,1.5000,2.0000", "2020-01-02,0.0312,"]
@@ -55,3 +55,24 @@ def test_daily_csv_scan_round_trip(spark, tmp_path):
     back = sinks.read_daily_csv(spark, str(tmp_path / "POWER"), ["a", "b"])
     assert rows_of(back, "file_name", "date", "a", "b") == [
         ("POWER_daily_T.csv", dt.date(2020, 1, 1), 1.2346, None), ("POWER_daily_T.csv", dt.date(2020, 1, 2), -0.5, 7.0)]
+
+
+def test_sites_at_one_place_get_a_file_each(spark, tmp_path):
+    df = spark.createDataFrame([(site, dt.date(2020, 1, day), float(site)) for day in (3, 1, 2) for site in (1, 2)],
+                               "site_id long, date date, a double").repartition(4)
+    tags = spark.createDataFrame([(1, "T"), (2, "T")], "site_id long, tag string")
+    report = sinks.daily_csv_export({"POWER": df}, tags, str(tmp_path))
+    files = glob.glob(os.path.join(tmp_path, "POWER", "site_id=*", "file_name=*", "*.csv"))
+    assert report.count() == len(files) == 2
+    for site in (1, 2):
+        text = open(next(f for f in files if f"site_id={site}" in f)).read().splitlines()
+        assert text == ["date,a", *(f"2020-01-0{day},{site}.0000" for day in (1, 2, 3))]
+
+
+def test_latest_file_owns_its_dates(spark):
+    saved = spark.createDataFrame(
+        [(1, "ERA5Land", dt.datetime(2025, 1, 1), "old.csv", "date,p,q\n2020-01-01,1,2\n2020-01-02,3,4"),
+         (1, "ERA5Land", dt.datetime(2025, 2, 1), "new.csv", "date,p\n2020-01-01,9")],
+        "site_id long, source string, saved_at timestamp, file_name string, body string")
+    assert rows_of(saved_series_long(saved), "date", "variable", "value") == [
+        (dt.date(2020, 1, 1), "p", 9.0), (dt.date(2020, 1, 2), "p", 3.0), (dt.date(2020, 1, 2), "q", 4.0)]

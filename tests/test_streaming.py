@@ -1,7 +1,9 @@
+import glob
 import os
 
 import pyarrow.parquet as pq
 
+from hydroclim.plans import queries
 from hydroclim.operators import ingest
 from hydroclim.sources.era5 import decode_era5
 from hydroclim.sources.imerg import decode_imerg
@@ -62,3 +64,17 @@ def test_station_stream_newer_download_replaces_older(spark, small_dir, tmp_path
                                    max_files_per_trigger=1)
     batch = ingest.station_daily(read_table(spark, small_dir, "station_files"))
     assert _sorted(out) == _sorted(batch)
+
+
+def test_second_run_of_a_registered_stream_reads_only_new_files(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(os.path.join(small_dir, "power_responses.parquet"))
+    landed = str(tmp_path / "power_responses.parquet")
+    rows.where("response_id % 2 = 0").coalesce(1).write.parquet(landed)
+    first = queries.power_stream_ingest(spark, str(tmp_path)).count()
+    batches = lambda: len(glob.glob(queries._stream_folder(spark, str(tmp_path), "power_stream").removeprefix("file:") + "/checkpoint/commits/[0-9]*"))
+    done = batches()
+    assert queries.power_stream_ingest(spark, str(tmp_path)).count() == first and batches() == done
+    rows.where("response_id % 2 = 1").coalesce(1).write.mode("append").parquet(landed)
+    result = queries.power_stream_ingest(spark, str(tmp_path))
+    assert batches() == done + 1
+    assert result.count() == queries.power_daily_ingest(spark, str(tmp_path)).count()
