@@ -6,8 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from hydroclim.llm.quality import BASE, SpanHasher, mixed
 from hydroclim.llm.storage import read_documents, stored
@@ -18,10 +19,12 @@ SKETCH_BITS = 18
 #: Sets under this size index pairs of frequent shingles, larger ones single shingles; sets that could be similar to both kinds do both.
 PAIRED_UNDER = 48
 #: Sets that share a signature are compared each with each up to this number, and above it with so many chosen ones first.
-CROWD = 64
+CROWD = 2
 CENTRES = 3
-#: Bits of the parity map of each set.
-PARITY_BITS = 1024
+#: Fewest bits of a set's parity map; larger sets have two to four bits for each shingle.
+PARITY_BITS = 256
+#: Bits of the map of wanted ids, 4 MB in all.
+WANTED_BITS = 1 << 25
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -104,18 +107,31 @@ class Signer:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[rows], pa.array(np.diff(ends)), pa.array(set_ids(shingles, ends)),
                      pa.array([self.signatures(one).view(np.int64) for one in sets], pa.list_(pa.int64())),
-                     pa.array(list(parities(shingles, owner, len(sets))), pa.list_(pa.int64()))],
+                     pa.array([parity(one) for one in sets], pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_id", "signatures", "parity"])
 
 
-def parities(shingles: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """For each set, whether an odd number of its shingles falls on each bit.
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls on each bit.
 
     Two sets differ in at least as many shingles as their maps differ in bits.
     """
-    cells = owner * PARITY_BITS + (mixed(shingles) % np.uint64(PARITY_BITS)).astype(np.int64)
-    odd = np.bincount(cells, minlength=texts * PARITY_BITS).reshape(texts, PARITY_BITS) % 2
-    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+    bits = max(PARITY_BITS, 1 << (2 * len(shingles)).bit_length())
+    odd = np.bincount((mixed(shingles) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def halved(bits: Column) -> Column:
+    """The parity map with half as many bits."""
+    half = F.shiftright(F.size(bits), 1)
+    return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two parity maps differ, at the size of the smaller; 0 when one is over twice as large."""
+    a, b = F.when(F.size(a) > F.size(b), halved(a)).otherwise(a), F.when(F.size(b) > F.size(a), halved(b)).otherwise(b)
+    each = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(each, F.lit(0), lambda total, bits: total + bits), F.lit(0))
 
 
 def set_ids(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -136,17 +152,39 @@ def sets_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
 def possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs ``a, b`` that sizes and parity maps do not rule out."""
     left, right = (known.select(F.col("set_id").alias(name), F.col("n").alias(f"_n{name}"), F.col("parity").alias(f"_{name}")) for name in "ab")
-    differ = F.aggregate(F.zip_with("_a", "_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    differ = differing_bits(F.col("_a"), F.col("_b"))
     return (pairs.distinct().join(left, "a").join(right, "b")
             .filter((100 + percent) * differ <= (100 - percent) * (F.col("_na") + F.col("_nb"))).select("a", "b"))
 
 
+def with_ids_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``chosen``.
+
+    A map of fixed size, with one bit set for each wanted id's hash, keeps most
+    other rows out of the join, so their texts are not moved.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(WANTED_BITS)) + 1
+    parts = (chosen.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    wanted = np.zeros(WANTED_BITS // 8, np.uint8)
+    for row in parts:
+        bits = np.frombuffer(row["bits"], np.uint8)
+        wanted[(row["part"] - 1) * len(bits):row["part"] * len(bits)] = bits
+
+    @F.arrow_udf(BooleanType())
+    def perhaps(slots: pa.Array) -> pa.Array:
+        places = slots.to_numpy(zero_copy_only=False) - 1
+        return pa.array((wanted[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool))
+
+    return docs.filter(perhaps(slot)).join(chosen, "doc_id", "left_semi")
+
+
 def similar(docs: DataFrame, signed: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, compared in full."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     # Of equal sets one document is read: the one with the smallest id.
     chosen = signed.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(wanted, "set_id", "left_semi").select("doc_id")
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi").select("text")
+    texts = with_ids_of(docs.select("doc_id", "text"), chosen).select("text")
     sets = stored(texts.mapInArrow(lambda batches: sets_of(batches, length), "set_id long, shingles array<long>")
                   .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "similar-sets")
     left, right = (sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"_{name}")) for name in "ab")
