@@ -104,11 +104,13 @@ class Signer:
             for rows, shingles, owner in shingle_sets(batch.column("text"), self.length):
                 ends = np.searchsorted(owner, np.arange(rows.stop - rows.start + 1))
                 sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
+                common = self.frequent[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[rows], pa.array(np.diff(ends)), pa.array(set_ids(shingles, ends)),
                      pa.array([self.signatures(one).view(np.int64) for one in sets], pa.list_(pa.int64())),
-                     pa.array([parity(one) for one in sets], pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_id", "signatures", "parity"])
+                     pa.array([parity(one) for one in sets], pa.list_(pa.int64())),
+                     pa.array(np.bincount(owner[~common], minlength=len(sets)))],
+                    ["doc_id", "n_shingles", "set_id", "signatures", "parity", "rare"])
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -226,8 +228,8 @@ def linked_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -
     outside its largest group are then compared with all others.
     """
     by_sign = Window.partitionBy("sign")
-    entries = (signed.select("set_id", F.col("n_shingles").alias("n"), F.explode("signatures").alias("sign")).repartition("sign")
-               .groupBy("sign", "set_id").agg(F.first("n").alias("n"))
+    entries = (signed.select("set_id", F.col("n_shingles").alias("n"), "rare", F.explode("signatures").alias("sign")).repartition("sign")
+               .groupBy("sign", "set_id").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
                .withColumn("sets", F.count(F.lit(1)).over(by_sign)).filter("sets > 1"))
     entries = stored(entries, "similar-signatures")
     nodes = entries.select("set_id").distinct()
@@ -241,7 +243,9 @@ def linked_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -
     large = entries.filter(F.col("sets") > CROWD)
     pairs = small.select(F.col("set_id").alias("a"), F.col("other").alias("b"))
     for turn in range(CENTRES):
-        centre = large.groupBy("sign").agg(F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("rank"), F.col("set_id").alias("other"),
+        # The first centre has the fewest rare shingles: it is the copy nearest to what the others share.
+        rank = F.struct(F.lit(0) if turn else F.col("rare"), F.xxhash64("set_id", F.lit(turn)))
+        centre = large.groupBy("sign").agg(F.min(F.struct(rank.alias("rank"), F.col("set_id").alias("other"),
                                                           F.col("n").alias("other_n"))).alias("c")).select("sign", "c.*")
         star = large.join(centre, "sign").filter(close & (F.col("set_id") != F.col("other")))
         pairs = pairs.union(star.select(F.least("set_id", "other"), F.greatest("set_id", "other")))
@@ -268,7 +272,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     """
     signer = Signer(frequent_slots(docs, length), length, percent)
     signed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: signer(batches), "doc_id long, n_shingles long, set_id long, signatures array<long>, parity array<long>"), "similar-signed")
+        lambda batches: signer(batches), "doc_id long, n_shingles long, set_id long, signatures array<long>, parity array<long>, rare long"), "similar-signed")
     labels = linked_sets(docs, signed.filter("n_shingles > 0 AND doc_id IS NOT NULL"), length, percent)
     named = (signed.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("group", F.coalesce("label", "set_id")))
