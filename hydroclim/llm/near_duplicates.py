@@ -78,26 +78,33 @@ class Signer:
     So either a rare one is shared, or two frequent ones are. Rare shingles are
     indexed alone. Frequent ones are indexed in pairs in small sets; in large
     sets they come this early only when nearly all shingles are frequent.
+
+    With each signature goes the number of the set's shingles before it. Where
+    a signature is the first thing that two sets share, none of these are in
+    the other set, so both numbers together tell how much the sets differ.
     """
 
     def __init__(self, frequent: np.ndarray, length: int, percent: int):
         self.frequent, self.length, self.percent = frequent, length, percent
 
-    def signatures(self, shingles: np.ndarray) -> np.ndarray:
+    def signatures(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         n = len(shingles)
         overlap = -(-self.percent * n // 100)
         if 100 * n < self.percent * (n + 1):
-            return shingles[:0]  # only an equal set is similar enough
+            return shingles[:0], np.zeros(0, np.int64)  # only an equal set is similar enough
         common = self.frequent[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
         order = np.lexsort((mixed(shingles), common))[:n - overlap + 2]
         early, common = shingles[order], common[order]
         parts, often = [early[~common]], early[common]
+        before, before_often = [np.flatnonzero(~common)], np.flatnonzero(common)
         if n >= PAIRED_UNDER:
             parts.append(often)
+            before.append(before_often)
         if self.percent * n <= 100 * PAIRED_UNDER:
             a, b = np.triu_indices(len(often), 1)
             parts.append(mixed(often[a] * np.uint64(BASE) + often[b]))
-        return np.concatenate(parts)
+            before.append(before_often[b] - 1)
+        return np.concatenate(parts), np.concatenate(before)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,12 +112,14 @@ class Signer:
                 ends = np.searchsorted(owner, np.arange(rows.stop - rows.start + 1))
                 sets = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
                 common = self.frequent[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)]
+                signatures = [self.signatures(one) for one in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[rows], pa.array(np.diff(ends)), pa.array(set_ids(shingles, ends)),
-                     pa.array([self.signatures(one).view(np.int64) for one in sets], pa.list_(pa.int64())),
+                     pa.array([signs.view(np.int64) for signs, _ in signatures], pa.list_(pa.int64())),
+                     pa.array([before.astype(np.int32) for _, before in signatures], pa.list_(pa.int32())),
                      pa.array([parity(one) for one in sets], pa.list_(pa.int64())),
                      pa.array(np.bincount(owner[~common], minlength=len(sets)))],
-                    ["doc_id", "n_shingles", "set_id", "signatures", "parity", "rare"])
+                    ["doc_id", "n_shingles", "set_id", "signatures", "before", "parity", "rare"])
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -136,6 +145,21 @@ def differing_bits(a: Column, b: Column) -> Column:
     return F.coalesce(F.aggregate(each, F.lit(0), lambda total, bits: total + bits), F.lit(0))
 
 
+def coarse(bits: Column) -> list[Column]:
+    """The parity map at its fewest bits, as columns ``bits0`` and on."""
+    words = PARITY_BITS // 64
+
+    def folded(part: int) -> Column:
+        return F.aggregate(F.filter(bits, lambda _, place: place % words == part), F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+
+    return [folded(part).alias(f"bits{part}") for part in range(words)]
+
+
+def within(differ: Column, n: Column, other_n: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough when at least ``differ`` shingles are in one of them only."""
+    return (100 + percent) * differ <= (100 - percent) * (n + other_n)
+
+
 def set_ids(shingles: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """One hash for each whole set."""
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles * np.uint64(BASE)), dtype=np.uint64)])
@@ -156,7 +180,7 @@ def possible(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
     left, right = (known.select(F.col("set_id").alias(name), F.col("n").alias(f"_n{name}"), F.col("parity").alias(f"_{name}")) for name in "ab")
     differ = differing_bits(F.col("_a"), F.col("_b"))
     return (pairs.distinct().join(left, "a").join(right, "b")
-            .filter((100 + percent) * differ <= (100 - percent) * (F.col("_na") + F.col("_nb"))).select("a", "b"))
+            .filter(within(differ, F.col("_na"), F.col("_nb"), percent)).select("a", "b"))
 
 
 def with_ids_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -225,11 +249,13 @@ def linked_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -
     Small crowds around a signature are compared pair by pair, large ones with
     a few of their members only, so a large group of near copies costs a few
     comparisons each. Where a large crowd still holds several groups, the sets
-    outside its largest group are then compared with all others.
+    outside its largest group are then compared with all others that coarse
+    parity maps and the shingles before the signature leave possible.
     """
     by_sign = Window.partitionBy("sign")
-    entries = (signed.select("set_id", F.col("n_shingles").alias("n"), "rare", F.explode("signatures").alias("sign")).repartition("sign")
-               .groupBy("sign", "set_id").agg(F.first("n").alias("n"), F.first("rare").alias("rare"))
+    entries = (signed.select("set_id", F.col("n_shingles").alias("n"), "rare", F.explode(F.arrays_zip("signatures", "before")).alias("_s"))
+               .select("set_id", "n", "rare", F.col("_s.signatures").alias("sign"), F.col("_s.before").alias("before")).repartition("sign")
+               .groupBy("sign", "set_id").agg(F.first("n").alias("n"), F.first("rare").alias("rare"), F.min("before").alias("before"))
                .withColumn("sets", F.count(F.lit(1)).over(by_sign)).filter("sets > 1"))
     entries = stored(entries, "similar-signatures")
     nodes = entries.select("set_id").distinct()
@@ -238,8 +264,9 @@ def linked_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -
     labels = nodes.select(F.col("set_id").alias("node"), F.col("set_id").alias("label"))
 
     close = (F.col("n") * 100 >= F.col("other_n") * percent) & (F.col("other_n") * 100 >= F.col("n") * percent)
-    other = entries.select("sign", F.col("set_id").alias("other"), F.col("n").alias("other_n"))
-    small = entries.filter(F.col("sets") <= CROWD).join(other, "sign").filter(close & (F.col("set_id") < F.col("other")))
+    first_shared = within(F.col("before") + F.col("other_before"), F.col("n"), F.col("other_n"), percent)
+    other = entries.select("sign", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("before").alias("other_before"))
+    small = entries.filter(F.col("sets") <= CROWD).join(other, "sign").filter(close & first_shared & (F.col("set_id") < F.col("other")))
     large = entries.filter(F.col("sets") > CROWD)
     pairs = small.select(F.col("set_id").alias("a"), F.col("other").alias("b"))
     for turn in range(CENTRES):
@@ -252,12 +279,17 @@ def linked_sets(docs: DataFrame, signed: DataFrame, length: int, percent: int) -
     pairs = stored(possible(pairs, known, percent), "similar-pairs")
     labels = components(labels, similar(docs, signed, pairs, length, percent))
 
-    now = stored(large.join(labels.withColumnRenamed("node", "set_id"), "set_id"), "similar-rest")
+    traits = labels.withColumnRenamed("node", "set_id").join(known.select("set_id", *coarse(F.col("parity"))), "set_id")
+    now = stored(large.join(traits, "set_id"), "similar-rest")
     sizes = now.groupBy("sign", "label").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("sign").agg(F.max(F.struct("members", "label")).alias("top"), F.count(F.lit(1)).alias("groups"))
     outside = now.join(largest.filter("groups > 1").select("sign", F.col("top.label").alias("top")), "sign").filter("label != top")
-    others = now.select("sign", F.col("set_id").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-    rest = (outside.join(others, "sign").filter(close & (F.col("label") != F.col("other_label")))
+    maps = [name for name in now.columns if name.startswith("bits")]
+    others = now.select("sign", F.col("set_id").alias("other"),
+                        *[F.col(name).alias(f"other_{name}") for name in ["n", "before", "label", *maps]])
+    differ = sum((F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in maps), F.lit(0))
+    rest = (outside.join(others, "sign")
+            .filter(close & first_shared & (F.col("label") != F.col("other_label")) & within(differ, F.col("n"), F.col("other_n"), percent))
             .select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")))
     rest = stored(possible(rest, known, percent).join(pairs, ["a", "b"], "left_anti"), "similar-pairs")
     return labels if rest.isEmpty() else components(labels, similar(docs, signed, rest, length, percent))
@@ -272,7 +304,7 @@ def similar_groups(docs: DataFrame, length: int = 5, percent: int = 80) -> DataF
     """
     signer = Signer(frequent_slots(docs, length), length, percent)
     signed = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: signer(batches), "doc_id long, n_shingles long, set_id long, signatures array<long>, parity array<long>, rare long"), "similar-signed")
+        lambda batches: signer(batches), "doc_id long, n_shingles long, set_id long, signatures array<long>, before array<int>, parity array<long>, rare long"), "similar-signed")
     labels = linked_sets(docs, signed.filter("n_shingles > 0 AND doc_id IS NOT NULL"), length, percent)
     named = (signed.select("doc_id", "n_shingles", "set_id").join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("group", F.coalesce("label", "set_id")))
