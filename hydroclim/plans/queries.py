@@ -14,8 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hydroclim import config
 from hydroclim.functions.calendar import with_calendar
-from hydroclim.operators import climatology, ingest, merge, quality, satellite, stations, summaries
+from hydroclim.operators import climatology, ingest, merge, quality, satellite, stations, studies, summaries
 from hydroclim.plans.workload import Workload
 from hydroclim.session import run_concurrently
 from hydroclim.sources import sinks
@@ -356,19 +357,19 @@ def attach_climatology(spark: SparkSession, base: str) -> DataFrame:
     return climatology.attach_climatology(Workload(spark, base).anomalies_wide)
 
 
-def extreme_days(spark: SparkSession, base: str) -> DataFrame:
+def extreme_days(spark: SparkSession, base: str, threshold: float = config.Z_THRESHOLD) -> DataFrame:
     """Days with |z| at or above the threshold."""
-    return climatology.extreme_days(Workload(spark, base).anomalies)
+    return climatology.extreme_days(Workload(spark, base).anomalies, threshold)
 
 
-def anomaly_class(spark: SparkSession, base: str) -> DataFrame:
+def anomaly_class(spark: SparkSession, base: str, threshold: float = config.Z_THRESHOLD) -> DataFrame:
     """high / low / normal per scored day."""
-    return climatology.classify_anomalies(Workload(spark, base).anomalies)
+    return climatology.classify_anomalies(Workload(spark, base).anomalies, threshold)
 
 
-def anomaly_class_counts(spark: SparkSession, base: str) -> DataFrame:
+def anomaly_class_counts(spark: SparkSession, base: str, threshold: float = config.Z_THRESHOLD) -> DataFrame:
     """Class counts per site, variable, water year and season."""
-    return climatology.anomaly_class_counts(Workload(spark, base).anomalies_wide)
+    return climatology.anomaly_class_counts(Workload(spark, base).anomalies_wide, threshold)
 
 
 def merged_daily_build(spark: SparkSession, base: str) -> DataFrame:
@@ -384,10 +385,10 @@ def _merged_daily(w: Workload) -> DataFrame:
     return w.anomalies_wide.select(*cols)
 
 
-def extremes_export(spark: SparkSession, base: str) -> DataFrame:
+def extremes_export(spark: SparkSession, base: str, threshold: float = config.Z_THRESHOLD) -> DataFrame:
     """Extreme days of every eligible variable, ranked, and written as per-site files."""
     w = Workload(spark, base)
-    ext = w.materialize(climatology.ranked_extremes(w.anomalies_wide), "extremes")
+    ext = w.materialize(climatology.ranked_extremes(w.anomalies_wide, threshold), "extremes")
     sinks.extremes_export(ext, w.site_tags.select("site_id", "tag"), w.folder("extremes_csv"))
     return ext
 
@@ -486,6 +487,26 @@ def soil_layer_panel(spark: SparkSession, base: str) -> DataFrame:
     return summaries.soil_layer_panel(w.merged, w.eligible)
 
 
+def extreme_spells(spark: SparkSession, base: str, min_days: int = 3) -> DataFrame:
+    """Heat waves, cold and wet spells: runs of consecutive extreme days."""
+    return studies.extreme_spells(anomaly_class(spark, base), min_days)
+
+
+def gauge_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Gridded and satellite values scored against the ground stations."""
+    return studies.gauge_comparison(Workload(spark, base).merged)
+
+
+def seasonal_trends(spark: SparkSession, base: str, min_share: float = 0.9) -> DataFrame:
+    """How fast each variable changes over the years, season by season."""
+    return studies.seasonal_trends(seasonal_summary(spark, base), min_share)
+
+
+def precip_accumulation_maxima(spark: SparkSession, base: str, durations: tuple[int, ...] = (1, 3, 7, 30)) -> DataFrame:
+    """Each water year's largest precipitation totals over runs of days."""
+    return studies.precip_accumulation_maxima(Workload(spark, base).merged, durations)
+
+
 def site_report_tables(spark: SparkSession, base: str) -> DataFrame:
     """All report tables of a default run, for every site, as one long index.
 
