@@ -105,6 +105,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def file_version(spark: SparkSession, base: str, name: str) -> str | None:
+    """Modification time and length of a single-file table; None for a folder table."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
+
+
 def stream_table(spark: SparkSession, base: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landed table: new files are picked up as they land.

@@ -22,7 +22,7 @@ from hydroclim.sources.era5 import decode_era5
 from hydroclim.sources.imerg import decode_imerg
 from hydroclim.sources.power import decode_power
 from hydroclim.sources.station_csv import decode_station_csv
-from hydroclim.sources.tables import stream_table
+from hydroclim.sources.tables import file_version, stream_table
 
 
 def _batch_writer(outputs: dict[str, Callable[[DataFrame], DataFrame]], store: str):
@@ -93,7 +93,13 @@ def ingest_all(spark: SparkSession, base: str, table: str, folder: str,
                resolve: Callable[[SparkSession, str], DataFrame],
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream for ``table`` to completion under ``folder`` and return
-    the resolved, compacted table."""
+    the resolved, compacted table.
+
+    A stream knows files by path alone, so it would skip a single-file table
+    that was replaced under its name: each version of the file has a folder of
+    its own."""
+    version = file_version(spark, base, table)
+    folder = f"{folder}/{version}" if version else folder
     store = f"{folder}/store"
     run_ingest_stream(spark, base, table, store, outputs, f"{folder}/checkpoint", max_files_per_trigger)
     return compact(resolve(spark, store), f"{folder}/table")

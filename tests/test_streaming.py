@@ -2,6 +2,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from hydroclim.plans import queries
 from hydroclim.operators import ingest
@@ -78,3 +79,17 @@ def test_second_run_of_a_registered_stream_reads_only_new_files(spark, small_dir
     result = queries.power_stream_ingest(spark, str(tmp_path))
     assert batches() == done + 1
     assert result.count() == queries.power_daily_ingest(spark, str(tmp_path)).count()
+
+
+@pytest.mark.parametrize("table, stream, batch", [
+    ("power_responses", queries.power_stream_ingest, queries.power_daily_ingest),
+    ("station_files", queries.station_file_stream_ingest, queries.station_daily_ingest),
+])
+def test_replaced_single_file_table_is_read_anew(spark, small_dir, tmp_path, table, stream, batch):
+    rows = pq.read_table(os.path.join(small_dir, f"{table}.parquet"))
+    landed = str(tmp_path / f"{table}.parquet")
+    pq.write_table(rows.slice(0, rows.num_rows // 2), landed)
+    first = stream(spark, str(tmp_path)).count()
+    pq.write_table(rows, landed)
+    result = stream(spark, str(tmp_path)).count()
+    assert result > first and result == batch(spark, str(tmp_path)).count()
