@@ -17,19 +17,31 @@ from hydroclim.llm.textblocks import blocks, lowered_words
 #: The end of a text, counted as a token; no word equals it.
 END = b"\n"
 
-#: The model predicts a class: one for the end, one for each of the most
-#: frequent words, and one for all other words that start alike.
-TOP_WORDS = 31
+#: Every word that occurs so often has vectors of its own; the vocabulary grows
+#: with the corpus. Rarer words that start alike share vectors.
+FREQUENT = 50
 SHAPES = 32
-CLASSES = 1 + TOP_WORDS + SHAPES
 #: Words whose counts every task holds; the counts of all others are joined.
 SHARED_WORDS = 200_000
 #: Distinct words that a task counts before it passes them on.
 HELD_WORDS = 300_000
 
+#: Distinct pairs of a context word and a word that a task counts before it passes them on.
+HELD_PAIRS = 3_000_000
+
 WIDTH = 24
 NOISE = 10
-STEPS = 400
+#: Words drawn as noise for a step, and pairs that a step learns from.
+DRAWN = 256
+STEP_PAIRS = 1 << 15
+#: Pairs that a task holds at once, and the fewest steps it takes on them.
+LEARNT_PAIRS = 1 << 21
+STEPS = 60
+#: Times that the tasks learn on their own before their vectors are averaged.
+ROUNDS = 3
+RATE = 0.05
+#: Share of the prediction from the last word; the word before it has the rest.
+LAST = 0.6
 
 
 def held_out(doc_id: Column) -> Column:
@@ -38,8 +50,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def shape(word: bytes) -> int:
-    """Class of a word outside the most frequent ones, by its first bytes."""
-    return 1 + TOP_WORDS + zlib.crc32(word[:3]) % SHAPES
+    """Number of the vectors that a rare word shares, by its first bytes."""
+    return zlib.crc32(word[:3]) % SHAPES
 
 
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,95 +72,192 @@ def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield passed()
 
 
-class Classes:
-    """Class sequences of texts, each text followed by its end."""
+class Vocabulary:
+    """Numbers of the end, of the frequent words and of the shapes of all others."""
+
+    def __init__(self, frequent: list[bytes]):
+        self.place = {word: number for number, word in enumerate([END, *frequent])}
+        self.own = len(self.place)
+        self.size = self.own + SHAPES
 
-    def __init__(self, top: list[bytes]):
-        self.place = {word: number for number, word in enumerate([END, *top])}
+    def numbers(self, distinct: list[bytes]) -> np.ndarray:
+        return np.array([self.place.get(word) or self.own + shape(word) for word in distinct], np.int64)
 
-    def __call__(self, words: pa.DictionaryArray, owner: np.ndarray, texts: int):
-        """Class of each token with its two-class context, and the text of each token."""
-        known = np.array([self.place.get(word) or shape(word) for word in words.dictionary.to_pylist()], np.int64)
+    def __call__(self, known: np.ndarray, words: pa.DictionaryArray, owner: np.ndarray, texts: int):
+        """Each token, each text's end included, with the last word, the word before it, and the text of the token."""
         ends = np.searchsorted(owner, np.arange(texts), "right")
         tokens = np.insert(known[words.indices.to_numpy()], ends, 0)
         last = np.append(0, tokens[:-1])
         before = np.append(0, last[:-1])
         before[last == 0] = 0
-        return tokens, before * CLASSES + last, np.insert(owner, ends, np.arange(texts))
+        return tokens, last, before + self.size, np.insert(owner, ends, np.arange(texts))
+
+
+def summed(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct cells and the sum of the counts of each."""
+    order = np.argsort(cells)
+    cells = cells[order]
+    first = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
 
+def pair_counts(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """How often each word follows each context word, directly or one word later, in the texts a task reads."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def passed() -> pa.RecordBatch:
+        cells, counts = summed(*(np.concatenate([np.zeros(0, np.int64), *part]) for part in (zip(*held) if held else ((), ()))))
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts)], ["cell", "count"])
 
-def context_counts(batches: Iterator[pa.RecordBatch], classes: Classes) -> Iterator[pa.RecordBatch]:
-    """How often each class follows each context in the texts a task reads."""
-    total = np.zeros(CLASSES ** 3, np.int64)
     for batch in batches:
         for _, data, bounds in blocks(batch.column("text")):
-            tokens, contexts, _ = classes(*lowered_words(data, bounds), len(bounds) - 1)
-            total += np.bincount(contexts * CLASSES + tokens, minlength=len(total))
-    cells = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "count"])
+            words, owner = lowered_words(data, bounds)
+            tokens, last, before, _ = vocabulary(vocabulary.numbers(words.dictionary.to_pylist()), words, owner, len(bounds) - 1)
+            held.append(np.unique(np.concatenate([last, before]) * vocabulary.size + np.tile(tokens, 2), return_counts=True))
+            if sum(len(cells) for cells, _ in held) > HELD_PAIRS:
+                yield passed()
+    yield passed()
 
 
-def train(counts: np.ndarray) -> np.ndarray:
-    """Normalised log10 probability of each class (columns) after each context (rows).
+class Learner:
+    """Noise-contrastive estimation of word vectors from pair counts.
 
-    A context's two class vectors, each turned by the matrix of its position,
-    add up to a prediction; its product with a class's vector plus a bias is
-    the score. Training tells the classes seen after each context from NOISE
-    times as many drawn by frequency, with the expectation over draws taken
-    exactly. Adam takes the steps.
+    The score of a word after a context word is the product of their vectors;
+    the last element of a context vector is 1, that of a word's vector its
+    bias. Training tells the words seen after a context word from NOISE times
+    as many drawn from a flattened word frequency.
     """
-    chance = np.random.default_rng(11)
-    before, last = np.divmod(np.arange(CLASSES ** 2), CLASSES)
-    seen = counts / max(1, counts.sum())
-    frequency = (counts.sum(axis=0) + 1) / (counts.sum() + CLASSES)
-    noise = NOISE * seen.sum(axis=1, keepdims=True) * frequency
-    values = {"context": chance.normal(0, 0.1, (CLASSES, WIDTH)), "target": chance.normal(0, 0.1, (CLASSES, WIDTH)),
-              "turn_before": np.eye(WIDTH), "turn_last": np.eye(WIDTH), "bias": np.log(frequency)}
-    mean = {name: np.zeros_like(value) for name, value in values.items()}
-    square = {name: np.zeros_like(value) for name, value in values.items()}
-
-    def scores():
-        vectors = values["context"][before], values["context"][last]
-        predicted = vectors[0] @ values["turn_before"] + vectors[1] @ values["turn_last"]
-        return vectors, predicted, predicted @ values["target"].T + values["bias"]
-
-    for step in range(1, STEPS + 1):
-        vectors, predicted, score = scores()
-        real = 1 / (1 + np.exp(np.clip(np.log(NOISE * frequency) - score, -50, 50)))
-        error = seen * (1 - real) - noise * real
-        back = error @ values["target"]
-        context = np.zeros((CLASSES, WIDTH))
-        np.add.at(context, before, back @ values["turn_before"].T)
-        np.add.at(context, last, back @ values["turn_last"].T)
-        slopes = {"context": context, "target": error.T @ predicted, "turn_before": vectors[0].T @ back,
-                  "turn_last": vectors[1].T @ back, "bias": error.sum(axis=0)}
-        for name, slope in slopes.items():
-            mean[name] += 0.1 * (slope - mean[name])
-            square[name] += 0.01 * (slope ** 2 - square[name])
-            values[name] += 0.02 * mean[name] / (1 - 0.9 ** step) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-10)
-    score = scores()[2]
-    score -= score.max(axis=1, keepdims=True)
-    return (score - np.log(np.exp(score).sum(axis=1, keepdims=True))) / np.log(10)
+
+    def __init__(self, frequency: np.ndarray, contexts: np.ndarray, words: np.ndarray, turn: int):
+        self.contexts, self.words, self.turn = contexts, words, turn
+        self.noise = frequency ** 0.75 / (frequency ** 0.75).sum()
+        self.offset = np.log(NOISE * self.noise).astype(np.float32)
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Vectors times their weights in a task's pairs; the words' vectors are numbered after the contexts'."""
+        values = [self.contexts.copy(), self.words.copy()]
+        squares = [np.zeros_like(part) for part in values]
+        weights = [np.zeros(len(part)) for part in values]
+        chance = np.random.default_rng(self.turn)
+        held, pairs = [], 0
+        for batch in batches:
+            held.append((batch.column("cell").to_numpy(), batch.column("count").to_numpy()))
+            pairs += batch.num_rows
+            if pairs >= LEARNT_PAIRS:
+                self.learn(held, values, squares, weights, chance)
+                held, pairs = [], 0
+        if pairs:
+            self.learn(held, values, squares, weights, chance)
+        start = 0
+        for part, weight in zip(values, weights):
+            seen = np.flatnonzero(weight)
+            columns = (part[seen] * weight[seen, None]).T
+            yield pa.RecordBatch.from_arrays([pa.array(seen + start), pa.array(weight[seen]), *map(pa.array, columns)],
+                                             ["number", "weight", *(f"v{n}" for n in range(WIDTH + 1))])
+            start += len(part)
+
+    def learn(self, held, values, squares, weights, chance) -> None:
+        cells, counts = (np.concatenate(part) for part in zip(*held))
+        context, word = np.divmod(cells, len(self.words))
+        for weight, index in zip(weights, (context, word)):
+            weight += np.bincount(index, counts, len(weight))
+        steps = -(-len(cells) // STEP_PAIRS)
+        for _ in range(-(-STEPS // steps)):
+            order = chance.permutation(len(cells))
+            for part in np.array_split(order, steps):
+                self.step(context[part], word[part], counts[part].astype(np.float32), values, squares, chance)
+
+    def step(self, context, word, count, values, squares, chance) -> None:
+        contexts, words = values
+        rows, place = np.unique(context, return_inverse=True)
+        drawn = chance.choice(len(words), DRAWN, p=self.noise)
+        own, other = contexts[rows], words[drawn]
+        left, right = own[place], words[word]
+        error = count / (1 + np.exp(np.clip(np.einsum("ij,ij->i", left, right) - self.offset[word], -50, 50)))
+        false = (np.bincount(place, count)[:, None] * (NOISE / DRAWN)).astype(np.float32) / (
+            1 + np.exp(np.clip(self.offset[drawn] - own @ other.T, -50, 50)))
+        slope = added(place, right * error[:, None], len(rows)) - false @ other
+        slope[:, -1] = 0
+        targets, at = np.unique(np.concatenate([word, drawn]), return_inverse=True)
+        back = added(at, np.concatenate([left * error[:, None], -(false.T @ own)]), len(targets))
+        for value, square, index, change in ((contexts, squares[0], rows, slope), (words, squares[1], targets, back)):
+            square[index] += change ** 2
+            value[index] += RATE / (1 + self.turn) * change / (np.sqrt(square[index]) + 1e-10)
+
+
+def added(place: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of each place."""
+    return np.stack([np.bincount(place, column, size) for column in rows.T], axis=1).astype(np.float32)
+
+
+def log_sums(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Logarithm of the sum over all words of the exponential of their score, for each context word."""
+    parts = []
+    for first in range(0, len(contexts), 64):
+        score = contexts[first:first + 64] @ words.T
+        top = score.max(axis=1, keepdims=True)
+        parts.append(top[:, 0] + np.log(np.exp(score - top).sum(axis=1)))
+    return np.concatenate(parts)
+
+
+def train(pairs: DataFrame, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Context and word vectors, scaled so that the exponentials of a context word's scores add up to 1.
+
+    Each task learns from its share of the pairs; a vector is then the average
+    over the tasks, weighted by how often each of them saw the word.
+    """
+    chance, size = np.random.default_rng(11), len(frequency)
+    contexts, words = (chance.normal(0, 0.1, (rows, WIDTH + 1)).astype(np.float32) for rows in (2 * size, size))
+    contexts[:, -1], words[:, -1] = 1, np.log(frequency)
+    names = [f"v{n}" for n in range(WIDTH + 1)]
+    schema = "number long, weight double, " + ", ".join(f"{name} double" for name in names)
+    for turn in range(ROUNDS):
+        learner = Learner(frequency, contexts, words, turn)
+        found = (pairs.mapInArrow(lambda batches: learner(batches), schema).groupBy("number")
+                 .agg(*[(F.sum(name) / F.sum("weight")).cast("float").alias(name) for name in names]).toArrow())
+        number = found.column("number").to_numpy()
+        values = np.stack([found.column(name).to_numpy() for name in names], axis=1) if len(number) else np.zeros((0, WIDTH + 1), np.float32)
+        contexts, words = contexts.copy(), words.copy()
+        contexts[number[number < 2 * size]] = values[number < 2 * size]
+        words[number[number >= 2 * size] - 2 * size] = values[number >= 2 * size]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            number = batch.column("id").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(log_sums(contexts[number], words).astype(float))], ["id", "sum"])
+
+    found = pairs.sparkSession.range(2 * size).mapInArrow(sums, "id long, sum double").toArrow()
+    total = np.zeros(2 * size, np.float32)
+    total[found.column("id").to_numpy()] = found.column("sum").to_numpy()
+    return np.column_stack([contexts, -total]), np.column_stack([words, np.ones(size, np.float32)])
+
+
+def log_chance(contexts: np.ndarray, words: np.ndarray, last: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Log10 probability of each token after its last word and the word before it."""
+    target = words[tokens]
+    near, far = (np.exp(np.einsum("ij,ij->i", contexts[index], target).astype(float)) for index in (last, before))
+    return np.log10(LAST * near + (1 - LAST) * far)
 
 
 class Scorer:
     """Adds up what a task can tell of each text and lists the words whose counts it does not hold."""
 
-    def __init__(self, classes: Classes, table: np.ndarray, shared: dict[bytes, int], ends: int, sizes: np.ndarray):
-        self.classes, self.table, self.shared, self.ends, self.sizes = classes, table, shared, ends, np.log10(sizes)
+    def __init__(self, vocabulary: Vocabulary, vectors: tuple[np.ndarray, np.ndarray], shared: dict[bytes, int], ends: int, sizes: np.ndarray):
+        self.vocabulary, self.vectors, self.shared, self.ends, self.sizes = vocabulary, vectors, shared, ends, np.log10(sizes)
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, bounds in blocks(batch.column("text")):
                 texts = len(bounds) - 1
                 words, owner = lowered_words(data, bounds)
-                tokens, contexts, text = self.classes(words, owner, texts)
-                model = np.bincount(text, self.table[contexts, tokens], texts)
                 index, distinct = words.indices.to_numpy(), words.dictionary.to_pylist()
+                kind = self.vocabulary.numbers(distinct)
+                tokens, last, before, text = self.vocabulary(kind, words, owner, texts)
+                model = np.bincount(text, log_chance(*self.vectors, last, before, tokens), texts)
                 count = np.array([self.shared.get(word, -1) for word in distinct], np.int64)
-                kind = np.array([self.classes.place.get(word) or shape(word) for word in distinct], np.int64)
                 part = np.log10(np.maximum(count, 0) + 1)
-                within = np.where(kind > TOP_WORDS, part - self.sizes[kind], 0.0)
+                within = np.where(kind >= self.vocabulary.own, part - self.sizes[np.maximum(kind - self.vocabulary.own, 0)], 0.0)
                 held = np.bincount(owner, part[index], texts) + np.log10(self.ends + 1)
                 model += np.bincount(owner, within[index], texts)
                 known = np.bincount(owner, count[index] > 0, texts).astype(np.int64) + (self.ends > 0)
@@ -172,30 +281,29 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probability of each text of ``doc_id, text`` by word counts alone and by the model.
 
     A null text is empty: it has its end token only. All counts come from every
-    document that is not held out. A word outside the most frequent ones has
-    the probability of its class times its share in the class.
+    document that is not held out. A word without vectors of its own has the
+    probability of its shape times its share in the shape.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out(F.col("doc_id")).alias("held_out"))
     training = docs.filter(~F.col("held_out")).select("text")
     counts = stored(training.mapInArrow(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
                     .filter("count > 0"), "language-model-counts")
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    shared = {bytes(row["word"]): row["count"] for row in counts.orderBy(F.desc("count"), "word").limit(SHARED_WORDS).collect()}
+    frequent = counts.filter(F.col("count") >= FREQUENT).count()
+    shared = {bytes(row["word"]): row["count"] for row in counts.orderBy(F.desc("count"), "word").limit(max(SHARED_WORDS, frequent)).collect()}
     ends = shared.pop(END, 0)
-    top = list(shared)[:TOP_WORDS]
-    classes = Classes(top)
-
-    start = F.crc32(F.expr("substring(word, 1, 3)")) % SHAPES + 1 + TOP_WORDS
-    sizes = np.ones(CLASSES)
-    rest = counts.filter(~F.col("word").isin([END, *top])).groupBy(start.cast("int").alias("kind"))
-    for row in rest.agg((F.sum("count") + F.count(F.lit(1)) + 1).alias("size")).collect():
-        sizes[row["kind"]] = row["size"]
-
-    cells = training.mapInArrow(lambda batches: context_counts(batches, classes), "cell long, count long")
-    table = np.zeros(CLASSES ** 3)
-    for row in cells.groupBy("cell").agg(F.sum("count").alias("count")).collect():
-        table[row["cell"]] = row["count"]
-    scorer = Scorer(classes, train(table.reshape(-1, CLASSES)), shared, ends, sizes)
+    vocabulary = Vocabulary([word for word, count in shared.items() if count >= FREQUENT])
+
+    start = F.crc32(F.expr("substring(word, 1, 3)")) % SHAPES
+    sizes, rare = np.ones(SHAPES), np.zeros(SHAPES)
+    rest = counts.filter((F.col("count") < FREQUENT) & (F.col("word") != F.lit(END))).groupBy(start.cast("int").alias("shape"))
+    for row in rest.agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("words")).collect():
+        sizes[row["shape"]], rare[row["shape"]] = row["count"] + row["words"] + 1, row["count"]
+
+    pairs = stored(training.mapInArrow(lambda batches: pair_counts(batches, vocabulary), "cell long, count long")
+                   .groupBy("cell").agg(F.sum("count").alias("count")), "language-model-pairs")
+    seen = np.array([ends, *(shared[word] for word in list(vocabulary.place)[1:]), *rare]) + 1.0
+    scorer = Scorer(vocabulary, train(pairs, seen / seen.sum()), shared, ends, sizes)
 
     scored = stored(docs.mapInArrow(lambda batches: scorer(batches), SCORED)
                     .withColumn("_row", F.monotonically_increasing_id()), "language-model-scores")

@@ -39,10 +39,26 @@ def test_model_beats_word_counts_on_held_out_texts(spark, corpus):
     assert len(rows) > 20 and sum(r.score for r in rows) > 0.8 * sum(r.base_score for r in rows)
 
 
-def test_probabilities_add_up_to_one():
-    counts = language_model.np.random.default_rng(1).integers(0, 50, (language_model.CLASSES ** 2, language_model.CLASSES))
-    table = language_model.train(counts.astype(float))
-    assert language_model.np.allclose((10 ** table).sum(axis=1), 1)
+def test_probabilities_add_up_to_one(spark):
+    np, size = language_model.np, 40
+    counts = np.random.default_rng(1).integers(0, 50, 2 * size * size)
+    pairs = spark.createDataFrame([(cell, int(count)) for cell, count in enumerate(counts) if count], "cell long, count long")
+    contexts, words = language_model.train(pairs, np.full(size, 1 / size))
+    tokens = np.arange(size)
+    for last, before in [(0, 0), (3, 7), (39, 1)]:
+        chances = language_model.log_chance(contexts, words, np.full(size, last), np.full(size, before + size), tokens)
+        assert np.isclose((10 ** chances).sum(), 1, atol=1e-4)
+
+
+def test_word_order_counts_for_words_that_are_not_the_most_frequent(spark, corpus):
+    chance = random.Random(5)
+    texts = [" ".join(f"a{n} b{n}" for n in (chance.randrange(100) for _ in range(60))) for _ in range(400)]
+    swapped = [(10 ** 6 + n, " ".join(f"a{k} b{(k + 37) % 100}" for k in range(100))) for n in range(40)]
+    kept = [(10 ** 6 + 100 + n, " ".join(f"a{k} b{k}" for k in range(100))) for n in range(40)]
+    only_held = [row for row in swapped + kept if zlib.crc32(str(row[0]).encode()) % 7 == 2]
+    scores = {r.doc_id: r.score for r in language_model.text_log_probabilities(spark, corpus([*enumerate(texts), *only_held])).collect()}
+    right, wrong = ([scores[n] for n, _ in rows if n in scores] for rows in (kept, swapped))
+    assert right and wrong and min(right) > max(wrong) + 50
 
 
 def test_no_documents(spark, corpus):
