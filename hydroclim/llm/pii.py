@@ -22,7 +22,7 @@ STRICT = {
 }
 #: Loose patterns. Their spans may overlap each other and the strict ones.
 LOOSE = {
-    "email": r"(?:\G|(?<![^\s@<>()\[\],;:]))[^\s@<>()\[\],;:]++@[^\s@<>()\[\],;:]++",
+    "email": r"(?:\G|(?<![\p{L}\p{M}\p{N}._%+-]))[\p{L}\p{M}\p{N}._%+-]++@[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)*+",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++)++",
     "card": r"(?:\G|(?<![0-9]))(?:[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}(?![0-9])|[0-9]{10,}+)",
     "phone": r"\+?(?:\G|(?<![0-9]))(?:[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
@@ -38,6 +38,8 @@ STRETCH = 200
 #: Yes-or-no features of a candidate; two more bits hold its kind.
 FEATURES = ["valid", "usual_size", "free_left", "free_right", "cue", "marked"]
 BITS = len(FEATURES) + 2
+#: A valid, free-standing candidate of usual size after a cue word is personal data, whatever the strict patterns say.
+EVIDENCE = sum(1 << FEATURES.index(name) for name in ["valid", "usual_size", "free_left", "free_right", "cue"])
 
 ROUNDS = 40
 RATE = 0.3
@@ -98,7 +100,7 @@ def features(kind: str, span: Column) -> Column:
     """FEATURES and the kind as the bits of one number."""
     body, count = span["body"], F.length(digits(span["body"]))
     own = {
-        "email": (body.rlike(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$"), body.rlike(r"\.[A-Za-z]{2,6}$"), body.rlike("[0-9]")),
+        "email": (body.rlike(r"@[\p{L}\p{M}\p{N}-]+(?:\.[\p{L}\p{M}\p{N}-]+)+$"), body.rlike(r"\.[A-Za-z]{2,6}$"), body.rlike("[0-9]")),
         "ip": (small_parts(body), body.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), F.length(body) >= 9),
         "card": (valid("card", body), count.isin(15, 16), body.rlike(r"[\x20-]")),
         "phone": (valid("phone", body), count.between(10, 12), body.startswith("+")),
@@ -129,6 +131,14 @@ def proposed(docs: DataFrame, name: str) -> DataFrame:
     return stored(rows.select("doc", F.struct(*strict).alias("strict"), F.concat(*loose).alias("loose")), name)
 
 
+def inside(span: Column) -> Column:
+    """Whether a strict span holds all of ``span``."""
+    result = F.lit(False)
+    for kind in STRICT:
+        result = result | F.exists(F.col(f"strict.{kind}"), lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
+    return result
+
+
 def covered(span: Column, kinds: list[str]) -> Column:
     """Whether a strict span of one of the kinds overlaps ``span``."""
     result = F.lit(False)
@@ -186,13 +196,14 @@ class BoostedTrees:
 def accepted_codes(rows: DataFrame) -> list[int]:
     """Feature patterns whose candidates are redacted.
 
-    A candidate that a strict span of its kind overlaps counts as right. The
+    A candidate counts as right if a strict span of its kind overlaps it or if
+    it has all of EVIDENCE; patterns with all of it are always redacted. The
     trees learn from the pattern counts of four fifths of the documents; the
     others set, for each kind, the lowest score that keeps the precision.
     """
     fold = F.coalesce(F.crc32(F.col("doc.doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False)).alias("fold")
     marked = F.concat(*[F.transform(F.filter("loose", lambda span: span["kind"] == kind),
-                                    lambda span: F.struct(span["code"].alias("code"), covered(span, [kind]).alias("right")))
+                                    lambda span: F.struct(span["code"].alias("code"), (covered(span, [kind]) | (span["code"].bitwiseAND(F.lit(EVIDENCE)) == EVIDENCE)).alias("right")))
                         for kind in STRICT])
     counts = (rows.select(fold, F.inline(marked)).groupBy("fold", "code", "right").agg(F.count(F.lit(1)).alias("n")).collect())
     table = np.zeros((2, 2, 1 << BITS))
@@ -203,7 +214,7 @@ def accepted_codes(rows: DataFrame) -> list[int]:
     if not trained.any():
         return []
     score = BoostedTrees(patterns[trained], table[0, 1, trained], table[0, 0, trained]).score(patterns)
-    accepted = []
+    accepted = [int(code) for code in patterns[patterns & EVIDENCE == EVIDENCE]]
     for kind in range(len(STRICT)):
         own = patterns[patterns >> len(FEATURES) == kind]
         own = own[np.argsort(-score[own], kind="stable")]
@@ -211,17 +222,20 @@ def accepted_codes(rows: DataFrame) -> list[int]:
         good = np.flatnonzero((right > 0) & (right >= PRECISION * (right + wrong)))
         if len(good):
             accepted += [int(code) for code in own[score[own] >= max(0.0, score[own[good[-1]]])] if table[:, :, code].any()]
-    return sorted(accepted)
+    return sorted(set(accepted))
 
 
 def with_spans(rows: DataFrame) -> DataFrame:
-    """Add ``spans``: the strict spans and the accepted candidates that none of them overlaps, by kind and start."""
+    """Add ``spans``: the strict spans and the accepted candidates, by kind and start.
+
+    A candidate that overlaps a strict span joins it if it is valid and reaches further.
+    """
     accepted = F.array(*map(F.lit, accepted_codes(rows))).cast("array<int>")
     parts = []
     for kind in STRICT:
         base = F.transform(F.col(f"strict.{kind}"), lambda span: F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
         more = F.transform(F.filter("loose", lambda span: (span["kind"] == kind) & F.array_contains(accepted, span["code"])
-                                    & ~covered(span, list(STRICT))),
+                                    & (~covered(span, list(STRICT)) | (covered(span, [kind]) & ~inside(span) & (span["code"] % 2 == 1)))),
                            lambda span: F.struct(span["kind"].alias("kind"), span["start"].alias("start"), span["end"].alias("end")))
         parts.append(F.array_sort(F.concat(base, more)))
     return rows.withColumn("spans", F.concat(*parts))

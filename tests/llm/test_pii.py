@@ -53,3 +53,12 @@ def test_redaction_keeps_columns_and_other_text(spark, corpus):
     texts = {r.doc_id: (r.text, r.n_chars) for r in result.collect()}
     assert texts == {0: ("to [EMAIL] and [IP]!", 20), 1: (None, None), 2: ("nothing here", 12)}
     assert pii.personal_data_spans(spark, corpus([])).count() == 0
+
+
+def test_formats_outside_the_strict_patterns_are_redacted(spark, corpus):
+    # Addresses and numbers made up for the test.
+    texts = ["phone (269) 555-3296 now", 'mail "jörg@firma.example".', "write to jörg@müller.de!", "order 2695553296 of parts"]
+    texts += ["mail a.b@mail.example.com", "nothing here"] * 40
+    docs = spark.read.parquet(corpus(texts) + "/documents.parquet")
+    result = {r.doc_id: r.text for r in pii.redact_documents(docs).collect()}
+    assert [result[n] for n in range(4)] == ["phone [PHONE] now", 'mail "[EMAIL]".', "write to [EMAIL]!", texts[3]]
