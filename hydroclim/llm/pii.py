@@ -120,6 +120,8 @@ def proposed(docs: DataFrame, name: str) -> DataFrame:
     strict, loose = [], []
     for kind in STRICT:
         possible = F.col("_text").contains("@") if kind == "email" else F.col("_text").rlike("[0-9][^\\p{L}]{0,2}[0-9]")
+        if kind == "phone":  # its digits may stand further apart
+            possible = possible | F.col("_text").rlike(r"\+[0-9]")
         none = F.array().cast("array<struct<start: int, end: int>>")
         spans = F.transform(F.filter(located(F.col("_text"), STRICT[kind]), lambda span: valid(kind, span["body"])),
                             lambda span: F.struct(span["start"], span["end"]))

@@ -8,6 +8,7 @@ TEXTS = [
     "write to a.b@mail.example.com or %x@c-d.e.f%y@g.h now", "😀é 10.0.0.255 and 1.2.3.4.5.6.7.8 but 300.1.1.1 and 007.08.9.1",
     "card 4539 1488 0343 6467, 4539148803436467 27.65.93.188 end", "call +1 (269) 555-3296 4524132264652876 please", "+1 (269) 555-3296",
     "phone (269) 555-3296", "1" * 5000, "1-" * 5000, "a" * 20000 + "@", "x@y", "+12 ....... 3", None, "", "1.2.3.4@a.b", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5",
+    "+4 - 9 - 1 - 5 - 5 - 5 - 0 - 1 - 7",
 ]
 
 
