@@ -9,7 +9,9 @@ are never blended.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroclim.sources.era5 import ERA5_VARIABLES
@@ -30,27 +32,23 @@ POWER_FALLBACK = {
 }
 
 
-def _keys(era5: DataFrame, power: DataFrame, imerg: DataFrame, station: DataFrame) -> DataFrame:
-    parts = [df.select("site_id", "date", F.lit(i + 1).alias("priority"))
-             for i, df in enumerate([era5, power, imerg, station])]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def base_priority(era5: DataFrame, power: DataFrame, imerg: DataFrame, station: DataFrame) -> DataFrame:
-    """Per site, the priority (1-4) of its base source.
+def stacked_days(era5: DataFrame, power: DataFrame, imerg: DataFrame, station: DataFrame) -> DataFrame:
+    """One row per (site_id, date) found in any source, with the columns of all.
 
-    Each source contributes its distinct site ids (partially aggregated per
-    task), so this never moves whole tables.
+    The sources are stacked and reduced together, so each is scanned once and
+    all rows move once, dealt by site; a site's rows are bounded by the calendar
+    here. ``priority`` is the site's base source (1-4), ``day_priority`` the
+    first source that has the day: where they are equal, the base has it.
     """
-    parts = [df.select("site_id").distinct().withColumn("priority", F.lit(i + 1))
-             for i, df in enumerate([era5, power, imerg, station])]
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.groupBy("site_id").agg(F.min("priority").alias("priority"))
+    fallback = [F.col(v).alias(f"_era5_{v}") if v in POWER_FALLBACK else F.col(v) for v in ERA5_VARIABLES]
+    columns = [fallback, [*POWER_MAIN_VARIABLES, *POWER_FALLBACK.values()], ["precip_imerg"], STATION_VARIABLES]
+    parts = [df.select("site_id", "date", F.lit(place).alias("day_priority"), *own)
+             for place, (df, own) in enumerate(zip([era5, power, imerg, station], columns), 1)]
+    stacked = reduce(lambda done, part: done.unionByName(part, allowMissingColumns=True), parts)
+    # A source has one row per key, so the largest value is its only one.
+    values = [F.max(c).alias(c) for c in stacked.columns if c not in ("site_id", "date", "day_priority")]
+    days = stacked.repartition("site_id").groupBy("site_id", "date").agg(F.min("day_priority").alias("day_priority"), *values)
+    return days.withColumn("priority", F.min("day_priority").over(Window.partitionBy("site_id")))
 
 
 def source_name(priority) -> F.Column:
@@ -59,15 +57,9 @@ def source_name(priority) -> F.Column:
 
 def base_source_select(era5: DataFrame, power: DataFrame, imerg: DataFrame, station: DataFrame) -> DataFrame:
     """Per site: base source, its day count, and days other sources hold that the base lacks."""
-    keys = _keys(era5, power, imerg, station)
-    base = base_priority(era5, power, imerg, station)
-    per_day = (keys.groupBy("site_id", "date")
-               .agg(F.min("priority").alias("_best")))
-    per_day = per_day.join(base, "site_id")
-    stats = per_day.groupBy("site_id").agg(
-        F.count_if(F.col("_best") == F.col("priority")).alias("n_days"),
-        F.count_if(F.col("_best") != F.col("priority")).alias("lost_days"),
-        F.first("priority").alias("priority"))
+    from_base = F.col("day_priority") == F.col("priority")
+    stats = (stacked_days(era5, power, imerg, station).groupBy("site_id")
+             .agg(F.count_if(from_base).alias("n_days"), F.count_if(~from_base).alias("lost_days"), F.min("priority").alias("priority")))
     return stats.select("site_id", source_name(F.col("priority")).alias("base_source"),
                         F.col("n_days").cast("long"), F.col("lost_days").cast("long"))
 
@@ -75,20 +67,9 @@ def base_source_select(era5: DataFrame, power: DataFrame, imerg: DataFrame, stat
 def merged_detail(era5: DataFrame, power: DataFrame, imerg: DataFrame, station: DataFrame) -> DataFrame:
     """Merged rows with the 27 variables plus the raw ERA5 values and POWER
     fallbacks of the five filled variables (``_era5_<v>``, ``_pw_*``)."""
-    base = base_priority(era5, power, imerg, station)
-    dates = (_keys(era5, power, imerg, station)
-             .join(base, ["site_id", "priority"], "left_semi").select("site_id", "date"))
-    e5 = era5.select("site_id", "date", *[F.col(v).alias(f"_era5_{v}") if v in POWER_FALLBACK else F.col(v)
-                                         for v in ERA5_VARIABLES])
-    pw = power.select("site_id", "date", *POWER_MAIN_VARIABLES, *POWER_FALLBACK.values())
-    im = imerg.where(F.col("precip_imerg").isNotNull()).select("site_id", "date", "precip_imerg")
-    st = station.select("site_id", "date", *STATION_VARIABLES)
-    m = (dates.join(e5, ["site_id", "date"], "left")
-         .join(pw, ["site_id", "date"], "left")
-         .join(im, ["site_id", "date"], "left")
-         .join(st, ["site_id", "date"], "left"))
+    days = stacked_days(era5, power, imerg, station).where(F.col("day_priority") == F.col("priority"))
     filled = {v: F.coalesce(F.col(f"_era5_{v}"), F.col(pw_col)) for v, pw_col in POWER_FALLBACK.items()}
-    return m.withColumns(filled)
+    return days.drop("day_priority", "priority").withColumns(filled)
 
 
 def merge_sources(detail: DataFrame) -> DataFrame:

@@ -164,6 +164,38 @@ def imerg_patch_missing(saved_long: DataFrame, stored: DataFrame) -> DataFrame:
                     (F.col("_saved").isNull() & F.col("_rec").isNotNull()).alias("patched"))
 
 
+def series_winners(rows: DataFrame) -> DataFrame:
+    """One row per (site_id, date) of satellite series rows: a value before none, a saved one before a landed one, the latest revision first."""
+    order = F.struct(F.col("precip_imerg").isNull(), F.col("origin") != "saved", F.negative("revision"))
+    return (rows.groupBy("site_id", "date").agg(F.min_by(F.struct("precip_imerg", "origin", "product", "revision"), order).alias("_w"))
+            .select("site_id", "date", "_w.*"))
+
+
+def series_changes(spine: DataFrame, saved: DataFrame, landed: DataFrame, held: DataFrame | None, revision: int) -> DataFrame:
+    """What a stored satellite series (``held``) lacks: saved days it does not hold as they are, and landed values for expected days without any.
+
+    Saved days outside the expected range are part of the series too.
+    """
+    as_saved = saved.select("site_id", "date", "precip_imerg", F.lit("saved").alias("origin"), F.lit(None).cast("string").alias("product"))
+    filled = (spine.join(landed.where(F.col("precip_imerg").isNotNull()), ["site_id", "date"])
+              .select("site_id", "date", "precip_imerg", F.lit("landed").alias("origin"), "product"))
+    rows = as_saved.unionByName(filled)
+    if held is not None:
+        known = held.select("site_id", "date", F.col("precip_imerg").alias("_held"), F.col("origin").alias("_origin"))
+        better = F.when(F.col("origin") == "saved", ~F.col("precip_imerg").eqNullSafe(F.col("_held")) & F.col("precip_imerg").isNotNull()
+                        | (F.col("_origin") != "saved") & F.col("precip_imerg").isNotNull() | F.col("_origin").isNull()).otherwise(F.col("_held").isNull())
+        rows = rows.join(known, ["site_id", "date"], "left").where(better).drop("_held", "_origin")
+    return rows.withColumn("revision", F.lit(revision))
+
+
+def expected_series(spine: DataFrame, series: DataFrame | None, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Every expected day with its value and where it is from; for missing days the product to request."""
+    missing = F.col("precip_imerg").isNull()
+    return (spine.join(series, ["site_id", "date"], "left")
+            .select("site_id", "date", "precip_imerg", F.when(missing, "missing").otherwise(F.col("origin")).alias("origin"),
+                    F.when(missing, product_for(F.col("date"), as_of)).otherwise(F.col("product")).alias("product")))
+
+
 def retry_candidates(stored: DataFrame) -> DataFrame:
     """A site's still-missing days, only when they are a minority (0 < missing < half)."""
     per_site = (stored.groupBy("site_id")

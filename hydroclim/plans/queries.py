@@ -9,7 +9,7 @@ folder named by ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
-import hashlib
+import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from hydroclim import config
 from hydroclim.functions.calendar import with_calendar
 from hydroclim.operators import climatology, ingest, merge, quality, satellite, stations, studies, summaries
+from hydroclim.plans import updates
 from hydroclim.plans.workload import Workload
 from hydroclim.session import run_concurrently
-from hydroclim.sources import sinks
+from hydroclim.sources import era5, sinks
 from hydroclim.sources.era5 import ERA5_VARIABLES
 from hydroclim.sources.power import POWER_VARIABLES
-from hydroclim.session import checkpoint_root
 from hydroclim.sources.registry import MERGED_VARIABLES
 from hydroclim.sources.saved_series import snapshot_health as _snapshot_health
 from hydroclim.sources.station_csv import STATION_VARIABLES, decode_station_csv as _decode_station_csv
@@ -115,44 +115,36 @@ def dedupe_by_date(spark: SparkSession, base: str) -> DataFrame:
 
 def era5_mean_temp_source(spark: SparkSession, base: str) -> DataFrame:
     """Whether each site's ERA5 mean temperature was delivered or derived."""
-    w = Workload(spark, base)
-    flags = ingest.era5_site_mean_flags(ingest.era5_winners(w.era5_rows))
-    counts = w.era5_daily.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_rows"),
-                                                 F.count("temp_mean").alias("n_mean"))
-    return flags.join(counts, "site_id").select("site_id", "mean_delivered", F.col("n_rows").cast("long"),
-                                                F.col("n_mean").cast("long"))
+    rows = ingest.era5_table(ingest.era5_winners(era5.decode_era5(Workload(spark, base).table("era5_responses"), markers=True)))
+    return rows.groupBy("site_id").agg(F.bool_or("mean_delivered").alias("mean_delivered"), F.count(F.lit(1)).alias("n_rows"),
+                                       F.count("temp_mean").alias("n_mean"))
 
 
-def _stream_folder(spark: SparkSession, base: str, job: str) -> str:
-    """The same folder for the same landed tables, so that a later run resumes where the last one ended."""
-    return f"{checkpoint_root(spark)}/hydroclim/{job}/{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:16]}"
+def _streamed(spark: SparkSession, base: str, table: str, job: str) -> DataFrame:
+    return stream_ingest.ingest_all(spark, base, table, Workload(spark, base).standing_folder(job))
 
 
 def imerg_resumable_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Satellite responses ingested as a restartable stream; earliest valid value per day."""
-    t = stream_ingest.ingest_all(spark, base, "imerg_responses", _stream_folder(spark, base, "imerg_stream"),
-                                 stream_ingest.IMERG_OUTPUTS, stream_ingest.imerg_daily_from_store)
+    t = _streamed(spark, base, "imerg_responses", "imerg_stream")
     return t.select("site_id", "date", "precip_imerg", "product", "n_attempts")
 
 
 def era5_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The ERA5 daily table maintained from a restartable stream of responses."""
-    t = stream_ingest.ingest_all(spark, base, "era5_responses", _stream_folder(spark, base, "era5_stream"),
-                                 stream_ingest.ERA5_OUTPUTS, stream_ingest.era5_daily_from_store)
+    t = _streamed(spark, base, "era5_responses", "era5_stream")
     return t.select("site_id", "date", *ERA5_VARIABLES)
 
 
 def power_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The POWER daily table maintained from a restartable stream of responses."""
-    t = stream_ingest.ingest_all(spark, base, "power_responses", _stream_folder(spark, base, "power_stream"),
-                                 stream_ingest.POWER_OUTPUTS, stream_ingest.power_daily_from_store)
+    t = _streamed(spark, base, "power_responses", "power_stream")
     return t.select("site_id", "date", *POWER_VARIABLES)
 
 
 def station_file_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The station daily table maintained from a restartable stream of downloads."""
-    t = stream_ingest.ingest_all(spark, base, "station_files", _stream_folder(spark, base, "station_stream"),
-                                 stream_ingest.STATION_OUTPUTS, stream_ingest.station_daily_from_store)
+    t = _streamed(spark, base, "station_files", "station_stream")
     return t.select("station_key", "date", *STATION_VARIABLES)
 
 
@@ -229,6 +221,15 @@ def retry_candidates(spark: SparkSession, base: str) -> DataFrame:
     return satellite.retry_candidates(Workload(spark, base).imerg_daily)
 
 
+def satellite_series_update(spark: SparkSession, base: str, as_of: _dt.date = config.DEFAULT_AS_OF) -> DataFrame:
+    """Every expected satellite day with its saved or newly landed value, or the product to request.
+
+    The series is kept in the shared folder and the next run starts from it;
+    the requests for missing days are written beside it.
+    """
+    return updates.update_satellite_series(Workload(spark, base, as_of)).series
+
+
 def imerg_late_final_revisions(spark: SparkSession, base: str) -> DataFrame:
     """Final minus Late satellite values where both exist."""
     return satellite.late_final_revisions(ingest.imerg_best_by_product(Workload(spark, base).imerg_rows))
@@ -302,6 +303,15 @@ def merge_sources(spark: SparkSession, base: str) -> DataFrame:
     return Workload(spark, base).merged
 
 
+def site_rerun(spark: SparkSession, base: str, use_satellite: bool = True, use_stations: bool = True,
+               stored: dict[str, str] | None = None) -> DataFrame:
+    """The merged daily table of every site in its own years, from saved ERA5 series where usable.
+
+    ``stored`` names daily tables of an earlier run to start from instead of building them.
+    """
+    return updates.rerun_sites(Workload(spark, base), use_satellite, use_stations, stored).merged
+
+
 def cross_source_fill(spark: SparkSession, base: str) -> DataFrame:
     """ERA5 values that came from POWER in the merge."""
     return merge.cross_source_fill(Workload(spark, base).merged_detail)
@@ -510,12 +520,12 @@ def precip_accumulation_maxima(spark: SparkSession, base: str, durations: tuple[
 def site_report_tables(spark: SparkSession, base: str) -> DataFrame:
     """All report tables of a default run, for every site, as one long index.
 
-    The merged table and the anomalies are written once to the shared folder;
+    The merged table and the anomalies are stored once in the shared folder;
     every report reads them. Returns one row per (report, site) with its row
     count and the folder it was written to.
     """
     w = Workload(spark, base)
-    merged = w.materialize(w.merged, "report_merged")
+    merged = w.merged
     eligible = w.materialize(climatology.eligibility(merged), "report_eligible")
     clim = climatology.climatology_wide(climatology.doy_stats_wide(merged))
     anoms_wide = w.materialize(climatology.anomalies_wide(merged, clim), "report_anomalies")

@@ -484,6 +484,11 @@ _FINALS = {
         s.station_id, t.name, s.dist_km, t.first_date, t.last_date
         FROM selected s LEFT JOIN stations_dim t ON s.station_id = t.station_id""",
     "site_station_series": "SELECT * FROM station_series",
+    "satellite_series_update": """SELECT r.site_id, r.date, coalesce(s.value, d.precip_imerg) AS precip_imerg,
+        CASE WHEN s.value IS NOT NULL THEN 'saved' WHEN d.precip_imerg IS NOT NULL THEN 'landed' ELSE 'missing' END AS origin,
+        CASE WHEN s.value IS NULL THEN CASE WHEN d.precip_imerg IS NOT NULL THEN d.product ELSE r.product END END AS product
+        FROM routed r LEFT JOIN imerg_daily d ON r.site_id = d.site_id AND r.date = d.date
+        LEFT JOIN saved_long s ON r.site_id = s.site_id AND r.date = s.date AND s.source = 'IMERG' AND s.variable = 'precip_imerg'""",
     "station_gap_fill": " UNION ALL ".join(
         f"SELECT site_id, date, '{v}' AS variable, {v} AS value, r_{v} AS donor_rank, s_{v} AS donor_station_id "
         f"FROM station_detail WHERE {v} IS NOT NULL" for v in _STATION_VARS),

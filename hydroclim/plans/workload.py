@@ -13,6 +13,7 @@ stored table, not a re-run of the whole lineage.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hydroclim import config
 from hydroclim.functions.geo import location_display, location_tag
 from hydroclim.operators import climatology, ingest, merge, stations
-from hydroclim.session import run_concurrently, run_folder
+from hydroclim.session import checkpoint_root, run_concurrently, run_folder
 from hydroclim.sources.catalog import decode_station_catalog, station_dimension
 from hydroclim.sources.era5 import decode_era5
 from hydroclim.sources.imerg import decode_imerg
@@ -28,6 +29,7 @@ from hydroclim.sources.power import decode_power
 from hydroclim.sources.saved_series import saved_series_long
 from hydroclim.sources.tables import read_table
 
+
 class Workload:
     """Lazy intermediate tables for the landed tables under ``base``."""
 
@@ -42,6 +44,10 @@ class Workload:
     def folder(self, job: str) -> str:
         return run_folder(self.spark, job)
 
+    def standing_folder(self, job: str) -> str:
+        """The same folder for the same landed tables, so that a later run of ``job`` resumes where the last one ended."""
+        return f"{checkpoint_root(self.spark)}/hydroclim/{job}/{hashlib.sha256(self.base.rstrip('/').encode()).hexdigest()[:16]}"
+
     def materialize(self, df: DataFrame, job: str) -> DataFrame:
         """Write ``df`` to a new folder under the shared folder and read it back."""
         path = self.folder(job)
@@ -96,7 +102,7 @@ class Workload:
     # ---- daily source tables --------------------------------------------
     @cached_property
     def era5_daily(self) -> DataFrame:
-        return self.materialize(ingest.era5_daily(self.era5_rows), "era5_daily")
+        return self.materialize(ingest.era5_daily(decode_era5(self.table("era5_responses"), markers=True)), "era5_daily")
 
     @cached_property
     def power_daily(self) -> DataFrame:

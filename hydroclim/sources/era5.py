@@ -50,13 +50,15 @@ def parse_era5(responses: DataFrame) -> DataFrame:
             .withColumn("has_mean", _has_mean(F.col("_daily"))))
 
 
-def decode_era5(responses: DataFrame) -> DataFrame:
+def decode_era5(responses: DataFrame, markers: bool = False) -> DataFrame:
     """One row per usable response and position of ``daily.time``.
 
     Usable: status 200 and a body that is a JSON object holding a ``daily``
     object. Values are the fields' entries at that position; a JSON null,
     NaN or an absent field gives NULL. Nothing is merged or derived here:
-    ``temp_mean`` is only the delivered field.
+    ``temp_mean`` is only the delivered field. With ``markers`` each usable
+    response adds a row of its own (``pos`` -1, no date, no values), so that what
+    holds for whole responses is known from the same scan.
     """
     u = parse_era5(responses)
     daily = F.col("_daily")
@@ -70,6 +72,10 @@ def decode_era5(responses: DataFrame) -> DataFrame:
         return F.struct(i.cast("int").alias("pos"),
                         F.try_to_date(t, "yyyy-MM-dd").alias("date"), *values)
 
-    days = u.select("response_id", "site_id", "ingest_seq", "has_mean",
-                    F.inline(F.transform(daily["time"], day)))
+    found = F.transform(daily["time"], day)
+    if markers:
+        marker = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("date").alias("date"),
+                          *[F.lit(None).cast("double").alias(v) for v in ERA5_VARIABLES])
+        found = F.when(daily.isNotNull(), F.concat(F.array(marker), F.coalesce(found, F.array())))
+    days = u.select("response_id", "site_id", "ingest_seq", "has_mean", F.inline(found))
     return days.select("response_id", "pos", "site_id", "ingest_seq", "date", *ERA5_VARIABLES, "has_mean")

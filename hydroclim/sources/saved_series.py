@@ -60,3 +60,25 @@ def snapshot_health(saved: DataFrame) -> DataFrame:
                    F.coalesce("n_with_data", F.lit(0)).cast("long").alias("n_with_data"),
                    F.coalesce("head_has_data", F.lit(False)).alias("head_has_data")))
     return out.withColumn("usable", (F.col("n_rows") > 0) & F.col("head_has_data"))
+
+
+def newest_usable_files(saved: DataFrame, source: str) -> DataFrame:
+    """Per site, the newest saved file of ``source``, if its first rows hold any data."""
+    newest = (saved.where(F.col("source") == source).groupBy("site_id", "source")
+              .agg(F.max_by(F.struct("file_name", "saved_at", "body"), F.struct("saved_at", "file_name", "body")).alias("_f"))
+              .select("site_id", "source", "_f.*"))
+    head = F.slice(F.split("body", r"\r?\n"), 2, HEAD_ROWS)
+    return newest.where(F.exists(head, lambda line: line.rlike(r"^[^,]*,.*[^,\s]")))
+
+
+def saved_daily(files: DataFrame, variables: list[str]) -> DataFrame:
+    """Daily rows of saved files, one per (site_id, date), with ``variables`` found by name in each file's header.
+
+    A variable that the file lacks and a field that is no number give NULL; a repeated date keeps its first line.
+    """
+    names = F.transform("_header", lambda name: F.trim(name))
+    value = lambda v: parse_decimal(F.get(F.col("_fields"), F.array_position(names, v).cast("int") - 1), DECIMAL_WITH_EXPONENT)
+    rows = _data_lines(files).select("site_id", F.try_to_date(F.trim(F.get(F.col("_fields"), 0)), "yyyy-MM-dd").alias("date"),
+                                     "line_no", *[value(v).alias(v) for v in variables])
+    return (rows.where(F.col("date").isNotNull()).groupBy("site_id", "date")
+            .agg(F.min_by(F.struct(*variables), "line_no").alias("_w")).select("site_id", "date", "_w.*"))

@@ -92,12 +92,13 @@ def resolved_headers(files: DataFrame) -> DataFrame:
                     cols["snow_ground_eccc"].alias("col_snow_ground"))
 
 
-def decode_station_csv(files: DataFrame) -> DataFrame:
+def decode_station_csv(files: DataFrame, headers: bool = False) -> DataFrame:
     """One row per data line of every usable file, with the five measures.
 
     A plain decimal number (optional sign) becomes a double; anything else
     (empty, ``T`` for trace, ``M``) is NULL. Lines whose measures are all
-    NULL are kept; flags are ignored.
+    NULL are kept; flags are ignored. With ``headers`` the header line gives a
+    row too (``line_no`` 0, all NULL), so that every usable file is known from the same scan.
     """
     p = parse_station_files(files)
     keep = ["file_id", "station_key", "year", "ingest_seq", "_pos_date"] + [f"_pos_{v}" for v in STATION_VARIABLES]
@@ -106,8 +107,8 @@ def decode_station_csv(files: DataFrame) -> DataFrame:
     rows = (p.select(*keep, F.posexplode(F.transform(
                 F.col("_lines"), lambda l: F.struct(l.alias("text"), csv_fields(l).alias("fields"))))
                 .alias("line_no", "_l"))
-            .where((F.col("line_no") > 0) & (F.col("_l.text") != ""))
-            .withColumn("_f", F.col("_l.fields")))
+            .where((F.col("line_no") == 0) | (F.col("_l.text") != "") if headers else (F.col("line_no") > 0) & (F.col("_l.text") != ""))
+            .withColumn("_f", F.when(F.col("line_no") > 0, F.col("_l.fields"))))
 
     def field(pos_col: str) -> Column:
         return F.when(F.col(pos_col) > 0, F.get(F.col("_f"), F.col(pos_col) - 1))

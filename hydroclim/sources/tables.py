@@ -105,10 +105,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def _located(spark: SparkSession, base: str, name: str):
+    """The file system that holds a table, and the table's path in it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def table_bytes(spark: SparkSession, base: str, name: str) -> int:
+    """The size of a landed table's files."""
+    files, path = _located(spark, base, name)
+    return files.getContentSummary(path).getLength()
+
+
 def file_version(spark: SparkSession, base: str, name: str) -> str | None:
     """Modification time and length of a single-file table; None for a folder table."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
-    status = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(path)
+    files, path = _located(spark, base, name)
+    status = files.getFileStatus(path)
     return f"{status.getModificationTime()}-{status.getLen()}" if status.isFile() else None
 
 
