@@ -58,6 +58,49 @@ def doy_stats_wide(merged: DataFrame, variables: list[str] = MERGED_VARIABLES) -
     return merged.withColumn("doy", day_of_year(F.col("date"))).groupBy("site_id", "doy").agg(*aggs)
 
 
+def doy_moments(merged: DataFrame, variables: list[str] = MERGED_VARIABLES) -> DataFrame:
+    """(site_id, doy) with count, mean and sum of squared deviations of every variable, and the date of its latest value.
+
+    Unlike deviations, these can be combined with those of other days.
+    """
+    aggs = []
+    for v in variables:
+        aggs += [F.count(v).alias(f"n_{v}"), F.avg(v).alias(f"mean_{v}"), (F.coalesce(F.var_pop(v), F.lit(0.0)) * F.count(v)).alias(f"squares_{v}"),
+                 F.max(F.when(F.col(v).isNotNull(), F.col("date"))).alias(f"last_{v}")]
+    return merged.withColumn("doy", day_of_year(F.col("date"))).groupBy("site_id", "doy").agg(*aggs)
+
+
+def combined_moments(parts: DataFrame, variables: list[str] = MERGED_VARIABLES) -> DataFrame:
+    """One row per (site_id, doy) for the moments of all parts together.
+
+    Deviations are moved to the common mean, which loses no accuracy to the size of the values.
+    """
+    key = Window.partitionBy("site_id", "doy")
+    common = {f"_mean_{v}": F.try_divide(F.sum(F.col(f"n_{v}") * F.col(f"mean_{v}")).over(key), F.sum(f"n_{v}").over(key)) for v in variables}
+    aggs = []
+    for v in variables:
+        apart = F.col(f"mean_{v}") - F.col(f"_mean_{v}")
+        aggs += [F.sum(f"n_{v}").alias(f"n_{v}"), F.max(f"_mean_{v}").alias(f"mean_{v}"),
+                 F.sum(F.col(f"squares_{v}") + F.coalesce(F.col(f"n_{v}") * apart * apart, F.lit(0.0))).alias(f"squares_{v}"),
+                 F.max(f"last_{v}").alias(f"last_{v}")]
+    return parts.withColumns(common).groupBy("site_id", "doy").agg(*aggs)
+
+
+def later_values(merged: DataFrame, moments: DataFrame, variables: list[str] = MERGED_VARIABLES) -> DataFrame:
+    """The merged days with values after the latest that ``moments`` counts for their site and variable; others are NULL."""
+    last = moments.groupBy("site_id").agg(*[F.max(f"last_{v}").alias(f"last_{v}") for v in variables])
+    new = {v: F.when(F.coalesce(F.col("date") > F.col(f"last_{v}"), F.lit(True)), F.col(v)) for v in variables}
+    # No variable has a new value on a day before the earliest of its site's latest ones.
+    since = F.least(*[F.coalesce(f"last_{v}", F.lit("0001-01-01").cast("date")) for v in variables])
+    return merged.join(last, "site_id", "left").where(F.col("date") > since).withColumns(new).select(*merged.columns)
+
+
+def stats_of_moments(moments: DataFrame, variables: list[str] = MERGED_VARIABLES) -> DataFrame:
+    """The columns of ``doy_stats_wide`` from stored moments."""
+    std = lambda v: F.when(F.col(f"n_{v}") > 1, F.sqrt(F.col(f"squares_{v}") / (F.col(f"n_{v}") - 1)))
+    return moments.select("site_id", "doy", *[c for v in variables for c in (f"n_{v}", f"mean_{v}", std(v).alias(f"std_{v}"))])
+
+
 def climatology_wide(stats: DataFrame, variables: list[str] = MERGED_VARIABLES,
                      window: int = config.SMOOTH_WINDOW) -> DataFrame:
     """Smoothed climatology per (site_id, doy): ``cmean_<v>``, ``cstd_<v>``,

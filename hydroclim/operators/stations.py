@@ -16,8 +16,9 @@ from hydroclim import config
 from hydroclim.functions.geo import KM_PER_DEGREE, haversine_km, lon_gap_deg
 from hydroclim.sources.station_csv import STATION_VARIABLES
 
-#: Cell size (degrees) of the grid the box search joins on.
-BOX_CELL_DEG = 1.0
+#: The box search joins on grids of square cells: level 0 is one cell of 360
+#: degrees, and each further level halves the size.
+BOX_LEVELS = 10
 
 
 def located_sites(sites: DataFrame) -> DataFrame:
@@ -43,13 +44,13 @@ def box_half_widths(lat: Column, radius_km: Column) -> tuple[Column, Column]:
     return dlat, dlon
 
 
-def _lon_cell(lon: Column) -> Column:
-    n = int(round(360 / BOX_CELL_DEG))
-    return F.pmod(F.floor((lon + 180.0) / BOX_CELL_DEG).cast("int"), F.lit(n))
+def _cell_size(level: Column) -> Column:
+    return F.lit(360.0) / F.pow(F.lit(2.0), level)
 
 
-def _lat_cell(lat: Column) -> Column:
-    return F.floor((lat + 90.0) / BOX_CELL_DEG).cast("int")
+def _cell(degrees: Column, level: Column) -> Column:
+    """The cell of a latitude or longitude, both counted from -180."""
+    return F.floor((degrees + 180.0) / _cell_size(level)).cast("int")
 
 
 def box_candidates(sites: DataFrame, stations: DataFrame, radius_factor: float = 1.0) -> DataFrame:
@@ -57,28 +58,27 @@ def box_candidates(sites: DataFrame, stations: DataFrame, radius_factor: float =
 
     The box is a box, not a circle: a corner station may be farther than the
     radius. Longitude differences are taken the short way round the globe.
-    The range predicate is evaluated as an equi-join on the grid cells the
-    box covers, followed by the exact test, so no pair of site and station
-    that cannot match is ever formed.
+    The range predicate is evaluated as an equi-join on grid cells, followed by
+    the exact test. Each box uses the finest grid whose cells are as large as
+    itself, so it covers at most four cells, near a pole and for any radius;
+    stations are listed once for each grid.
     """
     r = F.col("radius_km") * radius_factor
     dlat, dlon = box_half_widths(F.col("lat"), r)
-    n_lon = int(round(360 / BOX_CELL_DEG))
-    lat_cells = F.sequence(_lat_cell(F.greatest(F.col("lat") - dlat, F.lit(-90.0))),
-                           _lat_cell(F.least(F.col("lat") + dlat, F.lit(90.0))))
-    lon_lo = F.floor((F.col("lon") - dlon + 180.0) / BOX_CELL_DEG).cast("int")
-    lon_hi = F.floor((F.col("lon") + dlon + 180.0) / BOX_CELL_DEG).cast("int")
-    lon_cells = F.when(lon_hi - lon_lo + 1 >= n_lon, F.sequence(F.lit(0), F.lit(n_lon - 1))).otherwise(
-        F.array_distinct(F.transform(F.sequence(lon_lo, lon_hi), lambda c: F.pmod(c, F.lit(n_lon)))))
-    site_cells = (sites.select("site_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-                               dlat.alias("_dlat"), dlon.alias("_dlon"),
-                               F.explode(lat_cells).alias("_lat_cell"), lon_cells.alias("_lon_cells"))
+    # A little wider than the box, so that rounding cannot move a station on its edge out of the cells.
+    wide = lambda half: half * (1 + 1e-9) + 1e-9
+    level = F.greatest(F.lit(0), F.least(F.lit(BOX_LEVELS - 1), F.floor(F.log2(F.lit(180.0) / wide(F.greatest(dlat, dlon)))))).cast("int")
+    boxes = sites.select("site_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), dlat.alias("_dlat"), dlon.alias("_dlon"), level.alias("_level"))
+    around = lambda middle, half: F.sequence(_cell(F.col(middle) - wide(F.col(half)), F.col("_level")), _cell(F.col(middle) + wide(F.col(half)), F.col("_level")))
+    lon_cells = F.array_distinct(F.transform(around("s_lon", "_dlon"), lambda c: F.pmod(c, F.pow(F.lit(2), F.col("_level")).cast("int"))))
+    site_cells = (boxes.select("*", F.explode(around("s_lat", "_dlat")).alias("_lat_cell"), lon_cells.alias("_lon_cells"))
                   .select("*", F.explode("_lon_cells").alias("_lon_cell")).drop("_lon_cells"))
-    st = stations.select("station_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"),
-                         _lat_cell(F.col("lat")).alias("_lat_cell"), _lon_cell(F.col("lon")).alias("_lon_cell"))
+    st = (stations.select("station_id", F.col("lat").alias("t_lat"), F.col("lon").alias("t_lon"), F.explode(F.sequence(F.lit(0), F.lit(BOX_LEVELS - 1))).alias("_level"))
+          .select("*", _cell(F.col("t_lat"), F.col("_level")).alias("_lat_cell"),
+                  F.pmod(_cell(F.col("t_lon"), F.col("_level")), F.pow(F.lit(2), F.col("_level")).cast("int")).alias("_lon_cell")))
     inside = ((F.abs(F.col("t_lat") - F.col("s_lat")) <= F.col("_dlat"))
               & (lon_gap_deg(F.col("t_lon"), F.col("s_lon")) <= F.col("_dlon")))
-    return (site_cells.join(st, ["_lat_cell", "_lon_cell"])
+    return (site_cells.join(st, ["_level", "_lat_cell", "_lon_cell"])
             .where(inside)
             .select("site_id", "station_id",
                     haversine_km(F.col("s_lat"), F.col("s_lon"), F.col("t_lat"), F.col("t_lon")).alias("dist_km")))

@@ -357,6 +357,11 @@ def smooth_climatology(spark: SparkSession, base: str) -> DataFrame:
     return climatology.smooth_climatology(Workload(spark, base).climatology_wide)
 
 
+def climatology_update(spark: SparkSession, base: str) -> DataFrame:
+    """The smoothed climatology, brought up to date from stored moments: days counted by an earlier run are not counted again."""
+    return updates.update_climatology(Workload(spark, base))
+
+
 def daily_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Anomaly and z-score per site, eligible variable and day."""
     return Workload(spark, base).anomalies
@@ -399,7 +404,9 @@ def extremes_export(spark: SparkSession, base: str, threshold: float = config.Z_
     """Extreme days of every eligible variable, ranked, and written as per-site files."""
     w = Workload(spark, base)
     ext = w.materialize(climatology.ranked_extremes(w.anomalies_wide, threshold), "extremes")
-    sinks.extremes_export(ext, w.site_tags.select("site_id", "tag"), w.folder("extremes_csv"))
+    path = w.folder("extremes_csv")
+    sinks.extremes_export(ext, w.site_tags.select("site_id", "tag"), path)
+    w.publish_export("extremes_csv", path)
     return ext
 
 
@@ -415,8 +422,10 @@ def daily_csv_export(spark: SparkSession, base: str) -> DataFrame:
         "MERGED": _merged_daily(w),
     }
     located = w.site_tags.select("site_id", "tag")
-    report = sinks.daily_csv_export(datasets, located, w.folder("daily_csv"))
-    return w.materialize(report, "daily_csv_report")
+    path = w.folder("daily_csv")
+    report = w.materialize(sinks.daily_csv_export(datasets, located, path), "daily_csv_report")
+    w.publish_export("daily_csv", path)
+    return report
 
 
 # ----------------------------------------------------------------- summaries

@@ -511,6 +511,7 @@ _FINALS = {
     "eligible_variables": "SELECT * FROM eligible",
     "doy_stats": "SELECT * FROM doy_stats",
     "smooth_climatology": "SELECT * FROM smooth",
+    "climatology_update": "SELECT * FROM smooth",
     "daily_anomalies": "SELECT site_id, variable, date, value, cmean, cstd, anom, z FROM anomalies",
     "attach_climatology": "SELECT site_id, variable, date, doy, cmean, cstd FROM anomalies",
     "extreme_days": f"""SELECT site_id, variable, date, value, cmean, z FROM anomalies

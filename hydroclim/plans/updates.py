@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hydroclim.operators import ingest, merge, satellite
+from hydroclim.operators import climatology, ingest, merge, satellite
 from hydroclim.plans.workload import Workload
 from hydroclim.session import run_concurrently
 from hydroclim.sources.era5 import ERA5_VARIABLES, decode_era5
@@ -17,6 +18,12 @@ from hydroclim.streaming.ingest import ingest_all
 from hydroclim.streaming.store import CellStore
 
 
+def _standing_store(w: Workload, job: str, *tables: str) -> str:
+    """The folder that runs of ``job`` share as long as no table is replaced under its file name."""
+    versions = [file_version(w.spark, w.base, name) for name in tables]
+    return f"{w.standing_folder(job)}/{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"
+
+
 class SatelliteUpdate(NamedTuple):
     """The expected days of every site's satellite series, the requests for its missing days, and the stored series."""
 
@@ -32,13 +39,12 @@ def update_satellite_series(w: Workload) -> SatelliteUpdate:
     origin, and only the site groups and years that gain values are rewritten.
     Tables that were replaced under their file names start a new series.
     """
-    version = "-".join(str(file_version(w.spark, w.base, name)) for name in ("saved_series", "imerg_responses"))
-    store = CellStore(w.spark, f"{w.standing_folder('satellite_series')}/{version}", "site_id", F.expr("year(date)"), satellite.series_winners)
+    store = CellStore(w.spark, _standing_store(w, "satellite_series", "saved_series", "imerg_responses"), "site_id", F.expr("year(date)"), satellite.series_winners)
     saved = (w.saved_long.where((F.col("source") == "IMERG") & (F.col("variable") == "precip_imerg"))
              .select("site_id", "date", F.col("value").alias("precip_imerg")))
     landed = ingest_all(w.spark, w.base, "imerg_responses", w.standing_folder("imerg_stream"))
     spine = satellite.imerg_date_spine(w.sites, w.as_of)
-    number = max(store.versions(), default=-1) + 1
+    number = store.versions.next_number()
     store.upsert(satellite.series_changes(spine, saved, landed, store.read(), number), number)
     held = store.read()
     if held is None:
@@ -48,6 +54,22 @@ def update_satellite_series(w: Workload) -> SatelliteUpdate:
     return SatelliteUpdate(series, w.materialize(satellite.granule_manifest(missing, w.sites), "satellite_requests"), store)
 
 
+def update_climatology(w: Workload) -> DataFrame:
+    """The smoothed climatology of all merged days, from stored moments and the days added since.
+
+    Per site and variable only days after its latest counted value are added.
+    Values that arrive later for earlier days count once the tables are read anew.
+    """
+    path = _standing_store(w, "climatology", "sites", "era5_responses", "power_responses", "imerg_responses", "catalog_responses", "station_files")
+    store = CellStore(w.spark, path, "site_id", F.lit(0), climatology.combined_moments)
+    held, merged = store.read(), w.merged
+    added = merged if held is None else climatology.later_values(merged, held)
+    store.upsert(climatology.doy_moments(added), store.versions.next_number())
+    held = store.read()
+    stats = climatology.stats_of_moments(climatology.doy_moments(merged) if held is None else held)
+    return climatology.smooth_climatology(climatology.climatology_wide(stats))
+
+
 class Rerun(NamedTuple):
     """The merged daily table and the folder of each stored table, to start a later run from."""
 

@@ -28,6 +28,7 @@ from hydroclim.sources.imerg import decode_imerg
 from hydroclim.sources.power import decode_power
 from hydroclim.sources.saved_series import saved_series_long
 from hydroclim.sources.tables import read_table
+from hydroclim.streaming.store import Versions
 
 
 class Workload:
@@ -54,6 +55,16 @@ class Workload:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def publish_export(self, job: str, path: str) -> None:
+        """Name ``path`` as the latest complete export of ``job``; call it when all its files are written."""
+        versions = Versions(self.spark, f"{self.standing_folder(job)}/versions")
+        versions.publish(versions.next_number(), {"folder": path})
+
+    def latest_export(self, job: str) -> str | None:
+        """The folder of the latest complete export of ``job``; one that stopped halfway is never named."""
+        latest = Versions(self.spark, f"{self.standing_folder(job)}/versions").read()
+        return latest and latest["folder"]
+
     def prefetch(self, *names: str) -> None:
         """Build the named stored tables at once.
 

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from hydroclim.operators import climatology, summaries
+from hydroclim.plans import queries
+from hydroclim.plans.workload import Workload
 from hydroclim.sources.registry import MERGED_VARIABLES
 
 MERGED_SCHEMA = "site_id long, date date, " + ", ".join(f"{v} double" for v in MERGED_VARIABLES)
@@ -115,3 +117,45 @@ def test_year_month_matrix_has_twelve_columns(spark):
     assert out.columns == ["site_id", "variable", "year"] + [f"m{m:02d}" for m in range(1, 13)]
     r = out.collect()[0]
     assert r["m03"] == 1.5 and r["m01"] is None
+
+
+def test_z_score_of_a_known_climatology(spark):
+    clim = spark.createDataFrame([(1, 2, 2.5, 2.121320, True, True)],
+                                 "site_id long, doy int, cmean_temp_max double, cstd_temp_max double, elig_temp_max boolean, summ_temp_max boolean")
+    m = spark.createDataFrame([(1, dt.date(2021, 1, 2), 6.0)], "site_id long, date date, temp_max double")
+    (day,) = climatology.anomalies_wide(m, clim, ["temp_max"]).collect()
+    assert (day["temp_max_anom"], round(day["temp_max_z"], 6)) == (3.5, 1.649916)
+
+
+def test_merged_daily_table(spark):
+    """Each day of January and early February has 1 in 2020 and 4 in 2021: mean 2.5, deviation 2.121320."""
+    rows = [(1, dt.date(year, 1, 1) + dt.timedelta(day), {"temp_max": value, "et0": 2.0 if day == 0 else None})
+            for year, value in ((2020, 1.0), (2021, 4.0)) for day in range(35)]
+    w = Workload(spark, "unused")
+    w.merged = merged_rows(spark, rows)
+    table = queries._merged_daily(w)
+    assert table.columns[:2] == ["site_id", "date"] and table.columns[2:29] == MERGED_VARIABLES
+    assert table.columns[29:38] == ["month", "year", "doy", "season", "water_year", "precip_era5_cmean", "precip_era5_cstd", "precip_era5_anom", "precip_era5_z"]
+    day = table.where("date = '2021-01-01'").first()
+    assert (day["month"], day["year"], day["doy"], day["season"], day["water_year"]) == (1, 2021, 1, "Snow", 2021)
+    assert [round(day[f"temp_max{part}"], 6) for part in ("", "_cmean", "_cstd", "_anom", "_z")] == [4.0, 2.5, 2.12132, 1.5, 0.707107]
+    # Two values are too few for a climatology.
+    assert [day[f"et0{part}"] for part in ("", "_cmean", "_cstd", "_anom", "_z")] == [2.0, None, None, None, None]
+
+
+def test_moments_of_added_days_equal_a_full_count(spark):
+    rows = [(site, dt.date(year, 3, day), {"temp_max": 1e6 + (year * 7 + day * site) % 11, "pressure": None if year < 2014 else float(year % 3)})
+            for site in (1, 2) for year in range(2010, 2020) for day in range(1, 9)]
+    rows.append((1, dt.date(2009, 7, 1), {"temp_max": 5.0}))
+    old = merged_rows(spark, [row for row in rows if row[1].year < 2016])
+    # The last old year comes again, with a value that was missing then.
+    new = merged_rows(spark, [(s, d, v | {"temp_min": 1.0}) for s, d, v in rows if d.year >= 2015])
+    held = climatology.doy_moments(old)
+    added = climatology.later_values(new, held)
+    assert added.where("temp_max is not null").agg(F.min(F.year("date"))).first()[0] == 2016
+    got = climatology.stats_of_moments(climatology.combined_moments(held.unionByName(climatology.doy_moments(added))))
+    whole = merged_rows(spark, [(s, d, v | ({"temp_min": 1.0} if d.year >= 2015 else {})) for s, d, v in rows])
+    expected = climatology.doy_stats_wide(whole).select(*got.columns)
+    key = lambda row: (row["site_id"], row["doy"])
+    for a, b in zip(sorted(got.collect(), key=key), sorted(expected.collect(), key=key), strict=True):
+        assert all(x == y or abs(x - y) < 1e-6 for x, y in zip(a, b)), (a, b)

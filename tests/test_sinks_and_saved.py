@@ -2,8 +2,11 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
 
 from helpers import rows_of
+from hydroclim.plans.workload import Workload
 from hydroclim.sources import sinks
 from hydroclim.sources.saved_series import saved_series_long, snapshot_health
 from hydroclim.sources.tables import SAVED_SERIES
@@ -76,3 +79,30 @@ def test_latest_file_owns_its_dates(spark):
         "site_id long, source string, saved_at timestamp, file_name string, body string")
     assert rows_of(saved_series_long(saved), "date", "variable", "value") == [
         (dt.date(2020, 1, 1), "p", 9.0), (dt.date(2020, 1, 2), "p", 3.0), (dt.date(2020, 1, 2), "q", 4.0)]
+
+
+def test_extremes_file(spark, tmp_path):
+    columns = "site_id long, variable string, date date, season string, water_year int, value double, cmean double, z double, source string, rank_in_variable int"
+    rows = [(1, "temp_max", dt.date(2020, 7, 2), "Melt", 2020, 31.5, 20.0, 2.25, "ERA5Land", 2), (1, "temp_max", dt.date(2020, 7, 1), "Melt", 2020, 35.0, 20.0, 3.0, "ERA5Land", 1),
+            (1, "rain", dt.date(2020, 5, 1), "Melt", 2020, 50.0, 2.0, 4.0, "ERA5Land", 1)]
+    tags = spark.createDataFrame([(1, "T"), (2, "U")], "site_id long, tag string")
+    sinks.extremes_export(spark.createDataFrame(rows, columns), tags, str(tmp_path), ["rain", "temp_max"])
+    (name,) = glob.glob(f"{tmp_path}/site_id=*/file_name=*/*.csv")
+    assert "file_name=MERGED_extremes_T.csv" in name
+    assert open(name).read().splitlines() == [
+        "date,season,water_year,variable,source,rain,rain_cmean,rain_z,temp_max,temp_max_cmean,temp_max_z",
+        "2020-05-01,Melt,2020,rain,ERA5Land,50.0000,2.0000,4.0000,,,",
+        "2020-07-01,Melt,2020,temp_max,ERA5Land,,,,35.0000,20.0000,3.0000",
+        "2020-07-02,Melt,2020,temp_max,ERA5Land,,,,31.5000,20.0000,2.2500"]
+
+
+def test_only_complete_exports_are_named(spark, tmp_path):
+    w = Workload(spark, str(tmp_path))
+    assert w.latest_export("daily_csv") is None
+    df = spark.createDataFrame([(1, dt.date(2020, 1, 1), 1.0)], "site_id long, date date, a double")
+    tags = spark.createDataFrame([(1, "T")], "site_id long, tag string")
+    sinks.daily_csv_export({"POWER": df}, tags, str(tmp_path / "first"))
+    w.publish_export("daily_csv", str(tmp_path / "first"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.daily_csv_export({"POWER": df.withColumn("a", F.raise_error(F.lit("stopped")).cast("double"))}, tags, str(tmp_path / "second"))
+    assert rows_of(sinks.read_daily_csv(spark, f"{w.latest_export('daily_csv')}/POWER", ["a"]), "a") == [(1.0,)]

@@ -33,7 +33,7 @@ def test_radius_doubles_only_without_candidates(spark):
 def test_box_join_equals_brute_force(spark):
     import random
     rnd = random.Random(7)
-    site_rows = [site(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180), radius=rnd.choice([50.0, 150.0, 400.0]))
+    site_rows = [site(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180), radius=rnd.choice([50.0, 150.0, 400.0, 5000.0]))
                  for i in range(40)] + [site(99, 89.5, 170.0, radius=300.0), site(98, 0.0, 179.9)]
     coords = [(rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for _ in range(400)] + [(0.0, -179.9), (89.9, -10.0)]
     s = sites_df(spark, site_rows)

@@ -93,7 +93,7 @@ def test_new_file_rewrites_only_its_cells_and_earlier_results_stay(spark, tmp_pa
     after = _sorted(stream_ingest.daily_table(store, "imerg_responses"))
     assert sorted(set(after) ^ set(before)) == [(3, late, 3.0, "Final", 1), (3, late, 3.0, "Final", 2), (3, late + dt.timedelta(1), 2.5, "Final", 1)]
     # The same batch again, as after a failure between its publication and its checkpoint.
-    store.upsert(spark.createDataFrame([], "site_id long"), store.versions()[-1])
+    store.upsert(spark.createDataFrame([], "site_id long"), store.versions.numbers()[-1])
     assert _sorted(stream_ingest.daily_table(store, "imerg_responses")) == after
 
 
