@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hydroclim import config
 from hydroclim.functions.calendar import with_calendar
-from hydroclim.operators import climatology, ingest, merge, quality, satellite, stations, studies, summaries
+from hydroclim.operators import climatology, gauges, ingest, merge, quality, satellite, stations, studies, summaries
 from hydroclim.plans import updates
 from hydroclim.plans.workload import Workload
 from hydroclim.session import run_concurrently
@@ -526,6 +526,35 @@ def precip_accumulation_maxima(spark: SparkSession, base: str, durations: tuple[
     return studies.precip_accumulation_maxima(Workload(spark, base).merged, durations)
 
 
+def precip_return_levels(spark: SparkSession, base: str, min_share: float = 0.9, min_years: int = 10,
+                         return_periods: tuple[int, ...] = (2, 5, 10, 25, 50, 100)) -> DataFrame:
+    """Design precipitation: the totals reached once in so many years on average."""
+    return studies.precip_return_levels(precip_accumulation_maxima(spark, base), min_share, min_years, return_periods)
+
+
+def drought_index(spark: SparkSession, base: str, n_months: tuple[int, ...] = (1, 3, 6, 12), min_share: float = 0.9,
+                  min_years: int = 10) -> DataFrame:
+    """How dry or wet each month was for its time of year, over 1 to 12 months."""
+    return studies.drought_index(Workload(spark, base).era5_daily, n_months, min_share, min_years)
+
+
+def snow_seasons(spark: SparkSession, base: str, min_depth: float = 1.0) -> DataFrame:
+    """When each winter's lasting snow cover began, peaked and melted out."""
+    return studies.snow_seasons(Workload(spark, base).merged, min_depth)
+
+
+def gauge_corrected_series(spark: SparkSession, base: str) -> DataFrame:
+    """Gridded and satellite series distributed like the measured ones."""
+    return gauges.gauge_corrected_series(Workload(spark, base).merged)
+
+
+def station_neighbour_check(spark: SparkSession, base: str, radius_km: float = 150.0, threshold: float = 4.0) -> DataFrame:
+    """Station temperatures that do not fit those of the stations around."""
+    w = Workload(spark, base)
+    w.prefetch("stations", "station_daily")
+    return gauges.station_neighbour_check(w.station_daily, w.stations, radius_km, threshold)
+
+
 def site_report_tables(spark: SparkSession, base: str) -> DataFrame:
     """All report tables of a default run, for every site, as one long index.
 

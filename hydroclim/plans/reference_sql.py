@@ -17,6 +17,7 @@ ties in landing order are broken by ``ingest_seq`` alone (it is unique).
 from __future__ import annotations
 
 from hydroclim import config
+from hydroclim.operators.studies import GAUGE_PAIRS, SNOW_SOURCES
 from hydroclim.sources.era5 import ERA5_FIELDS
 from hydroclim.sources.power import POWER_PARAMETERS
 from hydroclim.sources.registry import (GROUPS, MERGED_VARIABLES, POSITION, PRECIP_SOURCES,
@@ -418,6 +419,20 @@ def _with(final: str) -> str:
     return "WITH " + ",\n".join(f"{n} AS ({body}\n)" for n, body in _CTES) + "\n" + final
 
 
+_GAUGE_DAYS = " UNION ALL ".join(
+    f"SELECT m.site_id, '{v}' AS variable, m.date, c.season, m.{v} AS value, m.{gauge} AS gauge "
+    f"FROM merged m JOIN calendar c ON m.site_id = c.site_id AND m.date = c.date WHERE m.{v} IS NOT NULL" for v, gauge in GAUGE_PAIRS.items())
+_SNOW_DAYS = " UNION ALL ".join(
+    f"SELECT m.site_id, '{v}' AS source, c.water_year, m.date, m.{v} * {factor} AS depth "
+    f"FROM merged m JOIN calendar c ON m.site_id = c.site_id AND m.date = c.date WHERE m.{v} IS NOT NULL" for v, factor in SNOW_SOURCES.items())
+_RUNS = " UNION ALL ".join(
+    f"SELECT site_id, variable AS source, {n} AS duration, date, count(*) OVER w AS found, sum(value) OVER w AS total FROM merged_long "
+    f"WHERE value IS NOT NULL AND variable IN ({', '.join(repr(v) for v in PRECIP_SOURCES)}) "
+    f"WINDOW w AS (PARTITION BY site_id, variable ORDER BY date RANGE BETWEEN INTERVAL {n - 1} DAYS PRECEDING AND CURRENT ROW)" for n in (1, 3, 7, 30))
+_STATION_TEMPERATURES = " UNION ALL ".join(
+    f"SELECT station_key AS station_id, '{v}' AS variable, date, {v} AS value FROM station_daily "
+    f"WHERE {v} IS NOT NULL AND station_key IN (SELECT station_id FROM stations_dim)" for v in ("temp_mean_eccc", "temp_max_eccc", "temp_min_eccc"))
+
 _V = "variable"
 _PRIMARY_VALUE = "CASE p.primary_source " + " ".join(
     f"WHEN '{v}' THEN m.{v}" for v in PRECIP_SOURCES) + " END"
@@ -512,6 +527,48 @@ _FINALS = {
     "doy_stats": "SELECT * FROM doy_stats",
     "smooth_climatology": "SELECT * FROM smooth",
     "climatology_update": "SELECT * FROM smooth",
+    "gauge_corrected_series": f"""SELECT site_id, variable, date, season, value,
+        CASE WHEN n_reference > 60 THEN CASE WHEN variable LIKE 'precip%' THEN greatest(0.0, moved) ELSE moved END END AS corrected, n_reference
+        FROM (SELECT *, gauges[1 + len(list_filter(known, lambda k: k < inside))] + value - inside AS moved
+              FROM (SELECT d.*, r.gauges, r.known, coalesce(r.n, 0) AS n_reference, greatest(r.known[1], least(r.known[-1], d.value)) AS inside
+                    FROM ({_GAUGE_DAYS}) d LEFT JOIN (
+                        SELECT site_id, variable, season, count(*) AS n, list(value ORDER BY value) AS known, list(gauge ORDER BY gauge) AS gauges
+                        FROM ({_GAUGE_DAYS}) WHERE gauge IS NOT NULL GROUP BY ALL) r
+                    ON d.site_id = r.site_id AND d.variable = r.variable AND d.season = r.season))""",
+    "snow_seasons": f"""SELECT * FROM (WITH days AS ({_SNOW_DAYS}),
+        covers AS (SELECT a.site_id, a.source, a.water_year, a.date AS cover_start, max(b.date) AS cover_end, max(b.depth) AS peak_cm,
+                          arg_max(b.date, [b.depth, -datediff('day', DATE '2000-01-01', b.date)]) AS peak_date
+                   FROM days a JOIN days b ON a.site_id = b.site_id AND a.source = b.source AND a.water_year = b.water_year AND b.date >= a.date
+                   WHERE a.depth >= 1 AND b.depth >= 1 AND NOT EXISTS (
+                       SELECT 1 FROM days g WHERE g.site_id = a.site_id AND g.source = a.source AND g.water_year = a.water_year
+                       AND g.depth < 1 AND g.date > a.date AND g.date < b.date) GROUP BY ALL),
+        best AS (SELECT * FROM covers QUALIFY row_number() OVER (
+                     PARTITION BY site_id, source, water_year ORDER BY cover_end - cover_start DESC, cover_start) = 1)
+        SELECT d.*, b.cover_start, b.cover_end, b.peak_cm, b.peak_date
+        FROM (SELECT site_id, source, water_year, count(*) AS n_days, count(*) FILTER (WHERE depth >= 1) AS snow_days FROM days GROUP BY ALL) d
+        LEFT JOIN best b ON d.site_id = b.site_id AND d.source = b.source AND d.water_year = b.water_year)""",
+    "precip_return_levels": f"""SELECT * FROM (WITH runs AS (SELECT *, year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END AS water_year
+                     FROM ({_RUNS}) WHERE found = duration),
+        years AS (SELECT site_id, source, water_year FROM runs WHERE duration = 1 GROUP BY ALL
+                  HAVING count(*) >= 0.9 * (make_date(water_year, 10, 1) - make_date(water_year - 1, 10, 1))),
+        maxima AS (SELECT site_id, source, duration, water_year, max(total) AS x FROM runs SEMI JOIN years USING (site_id, source, water_year) GROUP BY ALL),
+        spread AS (SELECT a.site_id, a.source, a.duration, avg(abs(a.x - b.x)) / 2 / ln(2) AS b FROM maxima a JOIN maxima b
+                   ON a.site_id = b.site_id AND a.source = b.source AND a.duration = b.duration AND a.water_year < b.water_year GROUP BY ALL),
+        means AS (SELECT site_id, source, duration, count(*) AS n, avg(x) AS mean FROM maxima GROUP BY ALL)
+        SELECT m.site_id, m.source, m.duration, t AS return_period, m.n AS n_years, mean - 0.5772157 * b - b * ln(-ln(1 - 1 / t)) AS level
+        FROM means m JOIN spread s ON m.site_id = s.site_id AND m.source = s.source AND m.duration = s.duration,
+             (SELECT unnest([2, 5, 10, 25, 50, 100]) AS t) WHERE m.n >= 10)""",
+    "station_neighbour_check": f"""SELECT * FROM (WITH t AS ({_STATION_TEMPERATURES}),
+        near AS (SELECT a.station_id, b.station_id AS other FROM stations_dim a, stations_dim b WHERE a.station_id <> b.station_id
+                 AND 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2) +
+                     cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 150),
+        found AS (SELECT t.*, count(*) AS n_neighbours, median(o.value) AS neighbour_median FROM t JOIN near n ON t.station_id = n.station_id
+                  JOIN t o ON o.station_id = n.other AND o.variable = t.variable AND o.date = t.date GROUP BY ALL),
+        apart AS (SELECT *, value - neighbour_median AS difference FROM found),
+        scored AS (SELECT *, CASE WHEN min(difference) OVER w < max(difference) OVER w
+                                  THEN round((difference - avg(difference) OVER w) / stddev_samp(difference) OVER w, 4) END AS score
+                   FROM apart WINDOW w AS (PARTITION BY station_id, variable))
+        SELECT station_id, variable, date, value, n_neighbours, neighbour_median, difference, score, coalesce(abs(score) >= 4, FALSE) AS suspect FROM scored)""",
     "daily_anomalies": "SELECT site_id, variable, date, value, cmean, cstd, anom, z FROM anomalies",
     "attach_climatology": "SELECT site_id, variable, date, doy, cmean, cstd FROM anomalies",
     "extreme_days": f"""SELECT site_id, variable, date, value, cmean, z FROM anomalies
