@@ -198,14 +198,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     listed = lambda found: (found.groupBy(F.col("doc_id").alias("_id"), F.shiftright("place", OFFSET_BITS).alias("_tag"))
                             .agg(F.collect_set(F.struct("place", "count", "again")).alias("ranges")))
 
-    found = listed(compared(docs.mapInArrow(suffixes, ENTRY)))
+    # Each step is stored, so that its shuffle files are gone before the next one writes its own.
+    found = stored(listed(compared(docs.mapInArrow(suffixes, ENTRY))), "passage-ranges", drop_shuffles=True)
     joined = docs.join(found, same(docs, found), "left")
     rows = stored(joined.select("doc_id", "tag", F.octet_length("text").cast("long").alias("n_bytes"), "ranges",
                                 F.when(F.col("ranges").isNull(), F.sha2("text", 256)).alias("kept_sha256"),
-                                F.when(F.col("ranges").isNotNull(), F.col("text")).alias("text")), "repeated-passages")
+                                F.when(F.col("ranges").isNotNull(), F.col("text")).alias("text")), "repeated-passages", drop_shuffles=True)
     touched = rows.filter("ranges IS NOT NULL").select("doc_id", "tag", "n_bytes", "text", "ranges")
     open_rows = touched.filter(F.exists("ranges", lambda r: ~r["again"]))
-    more = listed(compared(open_rows.mapInArrow(strings, ENTRY)).filter("again")).withColumnRenamed("ranges", "more")
+    more = stored(listed(compared(open_rows.mapInArrow(strings, ENTRY)).filter("again")), "passage-strings", drop_shuffles=True).withColumnRenamed("ranges", "more")
     certain = F.filter("ranges", lambda r: r["again"])
     result = (touched.join(more, same(touched, more), "left")
               .select("doc_id", "n_bytes", "text", F.concat(certain, F.coalesce("more", F.array().cast("array<struct<place: long, count: long, again: boolean>>"))).alias("ranges"))

@@ -13,15 +13,25 @@ def read_documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+#: Has Spark delete a query's shuffle files when the query ends, not when its plan is collected as garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(df: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     Later steps then read finished files: a lost executor costs a re-read, and
-    values such as row numbers cannot change between uses.
+    values such as row numbers cannot change between uses. ``drop_shuffles``
+    frees the disk that the write's shuffles took as soon as it is done.
     """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, str(drop_shuffles or before == "true").lower())
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def numbered_within(df: DataFrame, key: str, order: list[Column], name: str) -> DataFrame:
