@@ -142,37 +142,42 @@ def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             levels[-1] = levels[-1].merged(last)
 
 
+def places(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Offset, count and ``again`` of the ranges of each text."""
+    ranges = batch.column("ranges")
+    ends = ranges.offsets.to_numpy()
+    place, count, again = (ranges.values.field(name).to_numpy(zero_copy_only=False) for name in ("place", "count", "again"))
+    for first, last in zip(ends, ends[1:]):
+        yield place[first:last] & OFFSET, count[first:last], again[first:last]
+
+
 def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each 100-byte string of the stretches to compare, as an entry of its own."""
     for batch in batches:
-        listed = batch.column("ranges")
-        for row, (doc_id, tag) in enumerate(zip(batch.column("doc_id"), batch.column("tag").to_pylist())):
-            ranges = [r for r in listed[row].as_py() if not r["again"]]
+        doc_ids, tags = batch.column("doc_id"), batch.column("tag").to_numpy()
+        for row, (place, count, again) in enumerate(places(batch)):
+            place, count = place[~again], count[~again]
             data, _ = joined_bytes(batch.column("text").slice(row, 1))
-            starts = np.unique(np.concatenate([np.arange(r["place"] & OFFSET, (r["place"] & OFFSET) + r["count"]) for r in ranges]))
-            head = SpanHasher(data)(starts, starts + MATCH)
+            starts = np.unique(np.repeat(place - (np.cumsum(count) - count), count) + np.arange(count.sum()))
+            head, constant = SpanHasher(data)(starts, starts + MATCH), np.ones(len(starts), np.int64)
+            doc_id = pa.array(constant * (doc_ids[row].as_py() or 0), mask=np.full(len(starts), not doc_ids[row].is_valid))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(head.view(np.int64)), pa.array(np.zeros(len(head), np.int64)), pa.array([doc_id.as_py()] * len(head), pa.int64()),
-                 pa.array(starts | (tag << OFFSET_BITS)), pa.array(np.ones(len(head), np.int64))], ["head", "body", "doc_id", "place", "count"])
+                [pa.array(head.view(np.int64)), pa.array(0 * constant), doc_id, pa.array(starts | (tags[row] << OFFSET_BITS)), pa.array(constant)],
+                ["head", "body", "doc_id", "place", "count"])
 
 
 def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The stretches to remove from each text, joined where they touch, and the digest of what is left."""
     for batch in batches:
         spans, digests = [], []
-        for row in range(batch.num_rows):
-            runs: list[list[int]] = []
-            for r in sorted(batch.column("ranges")[row].as_py(), key=lambda r: r["place"]):
-                start = r["place"] & OFFSET
-                end = start + r["count"] + MATCH - 1
-                if runs and start <= runs[-1][1]:
-                    runs[-1][1] = max(runs[-1][1], end)
-                else:
-                    runs.append([start, end])
+        for row, (place, count, _) in enumerate(places(batch)):
+            order = np.argsort(place)
+            start, end = place[order], np.maximum.accumulate((place + count + MATCH - 1)[order])
+            apart = np.flatnonzero(start[1:] > end[:-1])
+            starts, ends = start[np.append(0, apart + 1)[:len(start)]].tolist(), end[np.append(apart, len(end) - 1)[:len(end)]].tolist()
             text = joined_bytes(batch.column("text").slice(row, 1))[0].tobytes()
-            edges = [0, *(edge for run in runs for edge in run), len(text)]
-            digests.append(hashlib.sha256(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))).hexdigest())
-            spans.append([{"start": a, "end": b} for a, b in runs])
+            digests.append(hashlib.sha256(b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))).hexdigest())
+            spans.append([{"start": a, "end": b} for a, b in zip(starts, ends)])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(spans, kind), pa.array(digests, pa.string())],
                                          ["doc_id", "n_bytes", "spans", "kept_sha256"])
