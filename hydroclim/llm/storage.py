@@ -25,12 +25,15 @@ def stored(df: DataFrame, name: str, drop_shuffles: bool = False) -> DataFrame:
     frees the disk that the write's shuffles took as soon as it is done.
     """
     spark, path = df.sparkSession, run_folder(df.sparkSession, name)
-    before = spark.conf.get(DROP_SHUFFLES, "false")
-    spark.conf.set(DROP_SHUFFLES, str(drop_shuffles or before == "true").lower())
-    try:
+    if drop_shuffles:
+        before = spark.conf.get(DROP_SHUFFLES, "false")
+        spark.conf.set(DROP_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            spark.conf.set(DROP_SHUFFLES, before)
+    else:
         df.write.parquet(path)
-    finally:
-        spark.conf.set(DROP_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
