@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydroclim.llm.storage import read_documents
-from hydroclim.llm.textblocks import SPACE, blocks, word_spans
+from hydroclim.llm.textblocks import SPACE, blocks, sliced, word_spans
 
 #: Words in the repeated sequences that are measured, with the largest share of
 #: a text's word characters that may lie in sequences found twice or more.
@@ -62,10 +62,13 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     return result
 
 
-def seen_before(keys: np.ndarray) -> np.ndarray:
-    """Which keys equal an earlier one."""
-    result = np.ones(len(keys), bool)
-    result[np.unique(keys, return_index=True)[1]] = False
+def repeat_earlier(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, owner: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which stretches equal an earlier one of their text; ``keys`` tells most apart, and those with equal keys are compared byte by byte."""
+    result, seen = np.zeros(len(keys), bool), set()
+    for line in np.flatnonzero(repeated(keys)):
+        own = (owner[line], data[starts[line]:ends[line]].tobytes())
+        result[line] = own in seen
+        seen.add(own)
     return result
 
 
@@ -93,8 +96,9 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     per_text = lambda flags: np.diff(sums(flags)[bounds])
     letters = sums(~SPACE[data] & ((data & 0xC0) != 0x80))
     size = letters[ends] - letters[starts]
-    hasher = SpanHasher(data)
-    words = hasher(starts, ends)
+    # Each distinct word has a number of its own.
+    distinct = sliced(data[~SPACE[data]], np.concatenate([[0], np.cumsum(ends - starts)])).cast(pa.binary()).dictionary_encode()
+    words = mixed(distinct.indices.to_numpy().astype(np.uint64) + np.uint64(1))
     total = lambda flags, weights: np.bincount(owner[flags], weights[flags], texts).astype(np.int64)
     result = {"n_words": np.bincount(owner, minlength=texts), "word_chars": np.diff(letters[bounds]), "n_symbols": per_text(SYMBOL[data])}
 
@@ -105,7 +109,8 @@ def measures(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     chars = letters[line_ends] - letters[line_starts]
     line_starts, line_ends, chars = line_starts[chars > 0], line_ends[chars > 0], chars[chars > 0]
     line_owner = np.searchsorted(bounds, line_starts, "right") - 1
-    again = seen_before(mixed(hasher(line_starts, line_ends) + line_owner.astype(np.uint64) * np.uint64(BASE)))
+    keys = mixed(SpanHasher(data)(line_starts, line_ends) + line_owner.astype(np.uint64) * np.uint64(BASE))
+    again = repeat_earlier(data, line_starts, line_ends, line_owner, keys)
     result["n_dup_lines"] = np.bincount(line_owner[again], minlength=texts)
     result["line_chars"] = np.bincount(line_owner[again], chars[again], texts).astype(np.int64)
     for length in NGRAM_LIMITS:

@@ -1,5 +1,7 @@
 import re
 
+import numpy as np
+
 from hydroclim.llm import quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -40,3 +42,14 @@ def test_repeated_lines_fail_and_clean_text_stays(spark, corpus):
 
 def test_no_documents(spark, corpus):
     assert quality.repetition_quality(spark, corpus([])).count() == 0
+
+
+def test_lines_with_equal_hashes_are_compared(spark, corpus):
+    """Two different lines whose polynomial hashes agree modulo 2**64 for every odd base, as lines and as words."""
+    bits = [bin(n).count("1") % 2 for n in range(2048)]
+    one, other = ("".join("ab"[bit ^ flip] for bit in bits) for flip in (0, 1))
+    hashes = [quality.SpanHasher(np.frombuffer(text.encode(), np.uint8))(np.array([0]), np.array([2048]))[0] for text in (one, other)]
+    assert hashes[0] == hashes[1]
+    rest = " c d e f"
+    (row,) = quality.repetition_quality(spark, corpus([f"{one}{rest}\n{other}{rest}\n{one}\n{other}"])).collect()
+    assert (row.n_dup_lines, row.n_repeat_words) == (0, 0)
