@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydroclim.operators import climatology, ingest, merge, satellite
@@ -13,15 +14,16 @@ from hydroclim.plans.workload import Workload
 from hydroclim.session import run_concurrently
 from hydroclim.sources.era5 import ERA5_VARIABLES, decode_era5
 from hydroclim.sources.saved_series import newest_usable_files, saved_daily
-from hydroclim.sources.tables import file_version
-from hydroclim.streaming.ingest import ingest_all
+from hydroclim.sources.tables import file_version, table_bytes
+from hydroclim.streaming.ingest import GROUP_BYTES, ingest_all
 from hydroclim.streaming.store import CellStore
 
 
-def _standing_store(w: Workload, job: str, *tables: str) -> str:
-    """The folder that runs of ``job`` share as long as no table is replaced under its file name."""
+def _standing_store(w: Workload, job: str, year: Column, reduce: Callable[[DataFrame], DataFrame], tables: list[str]) -> CellStore:
+    """The store that runs of ``job`` share as long as none of its tables is replaced under its file name."""
     versions = [file_version(w.spark, w.base, name) for name in tables]
-    return f"{w.standing_folder(job)}/{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}"
+    groups = 1 + sum(table_bytes(w.spark, w.base, name) for name in tables) // GROUP_BYTES
+    return CellStore(w.spark, f"{w.standing_folder(job)}/{hashlib.sha256(repr(versions).encode()).hexdigest()[:16]}", "site_id", year, reduce, groups)
 
 
 class SatelliteUpdate(NamedTuple):
@@ -39,7 +41,7 @@ def update_satellite_series(w: Workload) -> SatelliteUpdate:
     origin, and only the site groups and years that gain values are rewritten.
     Tables that were replaced under their file names start a new series.
     """
-    store = CellStore(w.spark, _standing_store(w, "satellite_series", "saved_series", "imerg_responses"), "site_id", F.expr("year(date)"), satellite.series_winners)
+    store = _standing_store(w, "satellite_series", F.year("date"), satellite.series_winners, ["saved_series", "imerg_responses"])
     saved = (w.saved_long.where((F.col("source") == "IMERG") & (F.col("variable") == "precip_imerg"))
              .select("site_id", "date", F.col("value").alias("precip_imerg")))
     landed = ingest_all(w.spark, w.base, "imerg_responses", w.standing_folder("imerg_stream"))
@@ -60,8 +62,8 @@ def update_climatology(w: Workload) -> DataFrame:
     Per site and variable only days after its latest counted value are added.
     Values that arrive later for earlier days count once the tables are read anew.
     """
-    path = _standing_store(w, "climatology", "sites", "era5_responses", "power_responses", "imerg_responses", "catalog_responses", "station_files")
-    store = CellStore(w.spark, path, "site_id", F.lit(0), climatology.combined_moments)
+    tables = ["sites", "era5_responses", "power_responses", "imerg_responses", "catalog_responses", "station_files"]
+    store = _standing_store(w, "climatology", F.lit(0), climatology.combined_moments, tables)
     held, merged = store.read(), w.merged
     added = merged if held is None else climatology.later_values(merged, held)
     store.upsert(climatology.doy_moments(added), store.versions.next_number())
