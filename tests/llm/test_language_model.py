@@ -41,13 +41,42 @@ def test_model_beats_word_counts_on_held_out_texts(spark, corpus):
 
 def test_probabilities_add_up_to_one(spark):
     np, size = language_model.np, 40
-    counts = np.random.default_rng(1).integers(0, 50, 2 * size * size)
-    pairs = spark.createDataFrame([(cell, int(count)) for cell, count in enumerate(counts) if count], "cell long, count long")
-    contexts, words = language_model.train(pairs, np.full(size, 1 / size))
-    tokens = np.arange(size)
-    for last, before in [(0, 0), (3, 7), (39, 1)]:
-        chances = language_model.log_chance(contexts, words, np.full(size, last), np.full(size, before + size), tokens)
-        assert np.isclose((10 ** chances).sum(), 1, atol=1e-4)
+    chance = np.random.default_rng(1)
+    texts = spark.createDataFrame([(bytearray(np.append(chance.integers(1, size, 50), 0).astype(np.int32).tobytes()),) for _ in range(200)], "tokens binary")
+    vectors = language_model.train(texts, np.arange(size, 0, -1.0))
+    for earlier in [(0, 0, 0, 0), (3, 7, 39, 1), (0, 0, 5, 5)]:
+        chances = [vectors.log_chance(np.array([*earlier, token], np.int32), np.array([9])) for token in range(size)]
+        assert np.isclose((10 ** np.concatenate(chances)).sum(), 1, atol=1e-4)
+
+
+def test_tokens_before_the_start_of_a_text_do_not_count():
+    np = language_model.np
+    vectors = language_model.Vectors(np.arange(30, 0, -1.0))
+    one, other = (vectors.log_chance(np.array([*before, 0, 5, 6], np.int32), np.array([0, 1])) for before in [(1, 2, 3), (7, 8, 9)])
+    assert np.array_equal(one, other)
+
+
+def test_model_beats_counts_of_word_pairs(spark, corpus):
+    chance = random.Random(6)
+    texts = []
+    for _ in range(500):
+        topic, line = chance.randrange(4), []
+        for _ in range(30):
+            line += [f"start{topic}", "of", f"end{topic}"]
+        texts.append(" ".join(line if chance.random() < 0.5 else line[::-1]))
+    held = [zlib.crc32(str(n).encode()) % 7 == 2 for n in range(len(texts))]
+    pairs, single = Counter(), Counter()
+    for text, out in zip(texts, held):
+        tokens = [None, *words(text), None]
+        if not out:
+            pairs.update(zip(tokens, tokens[1:]))
+            single.update(tokens[:-1])
+    rows = [r for r in language_model.text_log_probabilities(spark, corpus(texts)).collect() if r.held_out]
+    by_pairs = 0.0
+    for row in rows:
+        tokens = [None, *words(texts[row.doc_id]), None]
+        by_pairs += sum(math.log10((pairs[pair] + 1) / (single[pair[0]] + len(single))) for pair in zip(tokens, tokens[1:]))
+    assert rows and sum(r.score for r in rows) > by_pairs
 
 
 def test_word_order_counts_for_words_that_are_not_the_most_frequent(spark, corpus):
