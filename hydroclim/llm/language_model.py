@@ -191,7 +191,7 @@ def likely(scores: np.ndarray) -> np.ndarray:
 
 def added(index: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of ``index`` and the sum of the rows of each."""
-    order = np.argsort(index, kind="stable")
+    order = np.argsort(index)
     ordered = index[order]
     first = np.flatnonzero(np.diff(ordered, prepend=-1))
     return ordered[first], np.add.reduceat(rows[order], first)
@@ -239,11 +239,14 @@ class Learner:
 
         classes = model.table[model.classes:model.words]
         noise = CLASS_NOISE * model.chance
-        error = likely(guess @ classes.T - np.log(noise))
-        right = 1 - error[every, group]
-        error *= -noise
-        error[every, group] += right
-        slope, class_slope = error @ classes, error.T @ guess
+        against = -classes.T
+        against[-1] += np.log(noise)
+        with np.errstate(over="ignore"):  # an infinite exponential gives the right limit, 0
+            error = np.exp(guess @ against)
+        error += 1
+        np.divide(noise, error, out=error)
+        error[every, group] += error[every, group] / noise[group] - 1
+        slope, class_slope = -(error @ classes), -(error.T @ guess)
 
         members = model.members[group]
         drawn = group * model.span + (self.random.random((WORD_NOISE, len(tokens))) * members).astype(np.int64)
