@@ -27,11 +27,13 @@ LOOSE = {
     "card": r"(?:\G|(?<![0-9]))(?:[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}(?![0-9])|[0-9]{10,}+)",
     "phone": r"\+?(?:\G|(?<![0-9]))(?:[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
 }
+#: Characters before a candidate that count as its context.
+CONTEXT = 24
+#: Words before a candidate that point to its kind.
 CUES = {
-    "email": r"(?i)mail|contact|write", "ip": r"(?i)\bip\b|address|host|server",
-    "card": r"(?i)card|visa|credit|pay", "phone": r"(?i)phone|tel|call|mobile|fax",
+    "email": "e-?mails?|mail|contact|write", "ip": "ip|address|host|server",
+    "card": "card|visa|credit|pay", "phone": "phone|telephone|tel|call|mobile|fax",
 }
-CONTEXT = 24
 #: Matches gathered at a time.
 STRETCH = 200
 
@@ -96,6 +98,11 @@ def valid(kind: str, body: Column) -> Column:
     return F.length(digits(body)).between(9, 15)
 
 
+def cued(kind: str, before: Column) -> Column:
+    """Whether a cue stands in the context as a whole word; one that the context cuts does not count."""
+    return before.rlike(rf"(?is)(?:(?<=\P{{L}})|^(?!.{{{CONTEXT}}}))(?:{CUES[kind]})(?!\p{{L}})")
+
+
 def features(kind: str, span: Column) -> Column:
     """FEATURES and the kind as the bits of one number."""
     body, count = span["body"], F.length(digits(span["body"]))
@@ -106,7 +113,7 @@ def features(kind: str, span: Column) -> Column:
         "phone": (valid("phone", body), count.between(10, 12), body.startswith("+")),
     }[kind]
     bits = [own[0], own[1], ~span["before"].rlike(r"[\p{L}0-9_.@+-]$"), ~F.coalesce(span["after"], F.lit("")).rlike(r"[\p{L}0-9_@]"),
-            span["before"].rlike(CUES[kind]), own[2]]
+            cued(kind, span["before"]), own[2]]
     code = F.lit(list(STRICT).index(kind) << len(FEATURES))
     for place, bit in enumerate(bits):
         code = code + F.when(bit, 1 << place).otherwise(0)

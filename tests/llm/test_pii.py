@@ -63,3 +63,11 @@ def test_formats_outside_the_strict_patterns_are_redacted(spark, corpus):
     docs = spark.read.parquet(corpus(texts) + "/documents.parquet")
     result = {r.doc_id: r.text for r in pii.redact_documents(docs).collect()}
     assert [result[n] for n in range(4)] == ["phone [PHONE] now", 'mail "[EMAIL]".', "write to [EMAIL]!", texts[3]]
+
+
+def test_cues_count_as_whole_words_only(spark, corpus):
+    # Numbers made up for the test; the third context is cut inside its first word.
+    texts = ["hotel booking 2695553296", "the telescope saw 1234567890 stars", "hotel rooms are numbered 2695553296", "tel 2695553296", "our fax: 2695553296"]
+    docs = spark.read.parquet(corpus(texts + ["mail a.b@mail.example.com", "nothing here"] * 40) + "/documents.parquet")
+    result = {r.doc_id: r.text for r in pii.redact_documents(docs).collect()}
+    assert [result[n] for n in range(5)] == [*texts[:3], "tel [PHONE]", "our fax: [PHONE]"]
