@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydroclim.functions.calendar import with_calendar
 from hydroclim.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE
-from hydroclim.operators.stations import box_candidates
+from hydroclim.operators.stations import box_candidates, located_sites
 from hydroclim.operators.studies import GAUGE_PAIRS
 
 TEMPERATURES = ["temp_mean_eccc", "temp_max_eccc", "temp_min_eccc"]
@@ -50,23 +53,83 @@ def neighbour_pairs(stations: DataFrame, radius_km: float) -> DataFrame:
             .select(F.col("site_id").alias("station_id"), F.col("station_id").alias("neighbour")))
 
 
+def _medians_around(days: pa.Table, places: pa.Table) -> pa.Table:
+    """``days`` with, for each temperature, the number and the median of the other values at the station's place and the places around it.
+
+    The values around a place are sorted once for all its stations; without one
+    of them, the middle of the rest is at the same position or the next.
+    """
+    station = days["station_id"].combine_chunks().dictionary_encode()
+    row_station = station.indices.to_numpy()
+    day = days["date"].cast(pa.int32()).to_numpy()
+    dates, row_day = np.unique(day, return_inverse=True)
+    place_of = np.zeros(len(station.dictionary), "int64")
+    place_of[row_station] = pc.index_in(days["place"], value_set=places["place"].combine_chunks()).to_numpy()
+    # Stations stand in the order of their places, so each place is a stretch of columns.
+    order = np.argsort(place_of, kind="stable")
+    column = np.argsort(order)[row_station]
+    values = np.full((len(TEMPERATURES), len(dates), len(order)), np.nan)
+    for k, v in enumerate(TEMPERATURES):
+        values[k, row_day, column] = days[v].to_numpy()
+    values = values.reshape(-1, len(order))
+    starts = np.searchsorted(place_of[order], np.arange(len(places) + 1))
+    around = places["around"].combine_chunks()
+    near = pc.index_in(around.flatten(), value_set=places["place"].combine_chunks()).fill_null(-1).to_numpy()
+    ends = np.cumsum(pc.list_value_length(around).to_numpy())
+    counts, medians = np.zeros(values.shape, "int64"), np.full(values.shape, np.nan)
+    for p in np.flatnonzero(np.diff(starts)):
+        here = near[ends[p - 1] if p else 0:ends[p]]
+        here = np.append(here[here >= 0], p)
+        sizes = starts[here + 1] - starts[here]
+        members = np.repeat(starts[here] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        if len(members) < 2:
+            continue
+        all_values = np.sort(values[:, members], axis=1)
+        others = np.maximum(np.count_nonzero(~np.isnan(all_values), axis=1) - 1, 0)[:, None]
+        own = slice(starts[p], starts[p + 1])
+        at = lambda n: np.take_along_axis(all_values, np.minimum(n, len(members) - 1), axis=1)
+        without = lambda n: np.where(at(n) < values[:, own], at(n), at(n + 1))
+        counts[:, own] = others
+        medians[:, own] = (without(np.maximum(others - 1, 0) // 2) + without(others // 2)) / 2
+    for k, v in enumerate(TEMPERATURES):
+        at_row = (k * len(dates) + row_day, column)
+        days = days.append_column(f"n_{v}", pa.array(counts[at_row])).append_column(f"median_{v}", pa.array(medians[at_row], from_pandas=True))
+    return days.drop_columns(["quarter", "place"])
+
+
 def station_neighbour_check(station_daily: DataFrame, stations: DataFrame, radius_km: float = 150.0, threshold: float = 4.0) -> DataFrame:
     """Station temperatures against the median of their neighbours on the same day.
 
     The difference is scored against all differences of the station and
     variable, so a constant offset such as altitude does not matter.
+
+    Station values move once, dealt by quarter of a year, however many neighbours they
+    have. Stations with the same coordinates form one place with one list of
+    places around it, which goes to every quarter.
     """
-    daily = station_daily.join(stations.select(F.col("station_id").alias("station_key")), "station_key")
-    around = (neighbour_pairs(stations, radius_km).join(daily, F.col("neighbour") == F.col("station_key")).groupBy("station_id", "date")
-              .agg(*[f(v).alias(f"{name}_{v}") for v in TEMPERATURES for name, f in (("n", F.count), ("median", F.median))]))
-    rows = (daily.withColumnRenamed("station_key", "station_id").join(around, ["station_id", "date"])
-            .select("station_id", "date", F.inline(F.array(*[
-                F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"), F.col(f"n_{v}").alias("n_neighbours"), F.col(f"median_{v}").alias("neighbour_median"))
-                for v in TEMPERATURES])))
-            .where(F.col("value").isNotNull() & (F.col("n_neighbours") > 0))
-            .withColumn("difference", F.col("value") - F.col("neighbour_median")))
-    series = Window.partitionBy("station_id", "variable")
-    varied = F.min("difference").over(series) < F.max("difference").over(series)
-    score = F.round((F.col("difference") - F.avg("difference").over(series)) / F.stddev_samp("difference").over(series), 4)
-    return (rows.withColumn("score", F.when(varied, score)).withColumn("suspect", F.coalesce(F.abs("score") >= threshold, F.lit(False)))
+    located = located_sites(stations).join(station_daily.select(F.col("station_key").alias("station_id")).distinct(), "station_id", "left_semi")
+    places = located.groupBy("lat", "lon").agg(F.min("station_id").alias("station_id"))
+    around = neighbour_pairs(places, radius_km).groupBy(F.col("station_id").alias("place")).agg(F.collect_list("neighbour").alias("around"))
+    quarter = F.trunc("date", "quarter").alias("quarter")
+    lists = (places.select(F.col("station_id").alias("place")).join(around, "place", "left").withColumn("around", F.coalesce("around", F.array().cast("array<string>")))
+             .crossJoin(station_daily.select(quarter).distinct()))
+    place_of = located.join(places.withColumnRenamed("station_id", "place"), ["lat", "lon"]).select(F.col("station_id").alias("station_key"), "place")
+    daily = station_daily.join(place_of, "station_key").select(quarter, "place", F.col("station_key").alias("station_id"), "date", *TEMPERATURES)
+    schema = ("station_id string, date date, " + ", ".join(f"{v} double" for v in TEMPERATURES) + ", "
+              + ", ".join(f"n_{v} long, median_{v} double" for v in TEMPERATURES))
+    checked = daily.groupBy("quarter").cogroup(lists.groupBy("quarter")).applyInArrow(_medians_around, schema)
+    # NULL where the day gives no row: without a value or without a neighbour that has one.
+    checked = checked.withColumns({f"difference_{v}": F.when(F.col(f"n_{v}") > 0, F.col(v) - F.col(f"median_{v}")) for v in TEMPERATURES})
+    series = Window.partitionBy("station_id")
+
+    def score(v: str):
+        difference = F.col(f"difference_{v}")
+        varied = F.min(difference).over(series) < F.max(difference).over(series)
+        return F.when(varied, F.round((difference - F.avg(difference).over(series)) / F.stddev_samp(difference).over(series), 4))
+
+    rows = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"), F.col(f"n_{v}").alias("n_neighbours"), F.col(f"median_{v}").alias("neighbour_median"),
+                              F.col(f"difference_{v}").alias("difference"), F.col(f"score_{v}").alias("score")) for v in TEMPERATURES])
+    return (checked.withColumns({f"score_{v}": score(v) for v in TEMPERATURES})
+            .select("station_id", "date", F.inline(rows)).where(F.col("difference").isNotNull())
+            .withColumn("suspect", F.coalesce(F.abs("score") >= threshold, F.lit(False)))
             .select("station_id", "variable", "date", "value", "n_neighbours", "neighbour_median", "difference", "score", "suspect"))

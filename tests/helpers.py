@@ -76,3 +76,20 @@ def csv_bytes(header, lines, bom=False):
 
 def rows_of(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def shuffled_rows(df):
+    """Runs ``df`` and counts the rows that its steps deal out anew."""
+    df.collect()
+    total, plans = 0, [df._jdf.queryExecution().executedPlan()]
+    while plans:
+        plan = plans.pop()
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            plans.append(plan.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            plans.append(plan.plan())
+        elif kind == "ShuffleExchangeExec":
+            total += plan.metrics().apply("shuffleRecordsWritten").value()
+        plans += [plan.children().apply(n) for n in range(plan.children().size())]
+    return total

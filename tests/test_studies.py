@@ -1,13 +1,14 @@
 import datetime as dt
 import math
 import random
-from statistics import NormalDist
+from statistics import NormalDist, median
 
 import pytest
 from pyspark.sql import functions as F
 
 from hydroclim.functions.numbers import normal_quantile
 from hydroclim.operators import gauges, studies
+from helpers import shuffled_rows
 from test_climatology_and_summaries import merged_rows
 
 
@@ -109,3 +110,17 @@ def test_neighbours_equal_all_pairs_within_the_radius(spark):
         p, q = math.radians(a[1]), math.radians(b[1])
         return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin((q - p) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(math.radians(b[2] - a[2]) / 2) ** 2)))
     assert got == {(a[0], b[0]) for a in places for b in places if a != b and km(a, b) <= 400}
+
+
+def test_station_values_move_once_for_any_number_of_neighbours(spark):
+    """Sixty stations at twenty places, all within the radius of one another."""
+    chance = random.Random(7)
+    names = [f"S{n}" for n in range(60)]
+    stations = spark.createDataFrame([(name, 50.0 + n % 20 / 100, 10.0) for n, name in enumerate(names)], "station_id string, lat double, lon double")
+    values = {(name, day(n + 1)): chance.choice([None, float(chance.randint(-3, 3))]) for name in names for n in range(20)}
+    daily = spark.createDataFrame([(*key, v, None, 1.0) for key, v in values.items()], "station_key string, date date, temp_mean_eccc double, temp_max_eccc double, temp_min_eccc double")
+    checked = gauges.station_neighbour_check(daily, stations)
+    assert shuffled_rows(checked) < 5 * len(values)
+    got = {(row.station_id, row.date): (row.n_neighbours, row.neighbour_median) for row in checked.where("variable = 'temp_mean_eccc'").collect()}
+    others = {key: [v for (name, date), v in values.items() if date == key[1] and name != key[0] and v is not None] for key, own in values.items() if own is not None}
+    assert got == {key: (len(found), median(found)) for key, found in others.items()}
