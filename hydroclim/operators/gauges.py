@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hydroclim.functions.calendar import with_calendar
+from hydroclim.functions.calendar import SEASON_ORDER, with_calendar
 from hydroclim.functions.geo import EARTH_RADIUS_KM, KM_PER_DEGREE
 from hydroclim.operators.stations import box_candidates, located_sites
 from hydroclim.operators.studies import GAUGE_PAIRS
@@ -24,22 +24,39 @@ def gauge_corrected_series(merged: DataFrame, min_reference: int = 60) -> DataFr
     corrected at the nearest end and keeps its distance from it. Precipitation
     stays at 0 or above.
     """
-    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"), F.col(gauge).alias("gauge")) for v, gauge in GAUGE_PAIRS.items()])
-    rows = with_calendar(merged).select("site_id", "date", "season", F.inline(pairs)).where(F.col("value").isNotNull())
-    group = ["site_id", "variable", "season"]
-    whole, reference = Window.partitionBy(*group), F.col("gauge").isNotNull()
-    value_there = F.when(reference, F.col("value"))
-    placed = (rows.withColumns({"n_reference": F.count("gauge").over(whole), "_low": F.min(value_there).over(whole), "_high": F.max(value_there).over(whole)})
-              .withColumn("_inside", F.greatest("_low", F.least("_high", "value"))))
-    # Reference days with a lower value: those up to this value without those that equal it.
-    lower = F.count("gauge").over(whole.orderBy("_inside")) - F.count("gauge").over(Window.partitionBy(*group, "_inside"))
-    placed = placed.withColumn("_rank", lower + 1)
-    ranked = (rows.where(reference).withColumn("_rank", F.row_number().over(whole.orderBy("gauge")).cast("long"))
-              .select(*group, "_rank", F.col("gauge").alias("_gauge")))
-    corrected = F.col("_gauge") + (F.col("value") - F.col("_inside"))
-    corrected = F.when(F.col("variable").startswith("precip"), F.greatest(F.lit(0.0), corrected)).otherwise(corrected)
-    return (placed.join(ranked, [*group, "_rank"], "left")
-            .select("site_id", "variable", "date", "season", "value", F.when(F.col("n_reference") > min_reference, corrected).alias("corrected"), "n_reference"))
+    variables = list(GAUGE_PAIRS)
+
+    def corrected(days: pa.Table) -> pa.Table:
+        season = days["season"].to_numpy()
+        for v, gauge in GAUGE_PAIRS.items():
+            value, measured = (days[c].to_numpy() for c in (v, gauge))
+            moved, found = np.full(len(value), np.nan), np.zeros(len(value), "int64")
+            for mine in (season == name for name in SEASON_ORDER):
+                reference = mine & ~np.isnan(value) & ~np.isnan(measured)
+                found[mine] = n = np.count_nonzero(reference)
+                if n > min_reference:
+                    moved[mine] = _at_same_rank(value[mine], np.sort(value[reference]), np.sort(measured[reference]))
+            if v.startswith("precip"):
+                moved[moved <= 0] = 0.0
+            days = days.append_column(f"corrected_{v}", pa.array(moved, from_pandas=True)).append_column(f"n_{v}", pa.array(found))
+        return days.select(["site_id", "date", "season", *variables, *[f"{c}_{v}" for v in variables for c in ("corrected", "n")]])
+
+    # Dealt by site, every day moves once with all its variables; a site's days are bounded by the calendar.
+    columns = [F.col(c).cast("double") for c in dict.fromkeys([*variables, *GAUGE_PAIRS.values()])]
+    schema = ("site_id long, date date, season string, " + ", ".join(f"{v} double" for v in variables) + ", "
+              + ", ".join(f"corrected_{v} double, n_{v} long" for v in variables))
+    wide = with_calendar(merged).select("site_id", "date", "season", *columns).groupBy("site_id").applyInArrow(corrected, schema)
+    rows = F.array(*[F.struct(F.lit(v).alias("variable"), F.col(v).alias("value"), F.col(f"corrected_{v}").alias("corrected"), F.col(f"n_{v}").alias("n_reference"))
+                     for v in variables])
+    return (wide.select("site_id", "date", "season", F.inline(rows)).where(F.col("value").isNotNull())
+            .select("site_id", "variable", "date", "season", "value", "corrected", "n_reference"))
+
+
+def _at_same_rank(value: np.ndarray, reference: np.ndarray, measured: np.ndarray) -> np.ndarray:
+    """The measured value with the rank that each value has among the reference values, both sorted; outside their range it keeps its distance."""
+    inside = np.clip(value, reference[0], reference[-1])
+    rank = np.minimum(np.searchsorted(reference, inside), len(reference) - 1)
+    return measured[rank] + (value - inside)
 
 
 def neighbour_pairs(stations: DataFrame, radius_km: float) -> DataFrame:

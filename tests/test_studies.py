@@ -124,3 +124,9 @@ def test_station_values_move_once_for_any_number_of_neighbours(spark):
     got = {(row.station_id, row.date): (row.n_neighbours, row.neighbour_median) for row in checked.where("variable = 'temp_mean_eccc'").collect()}
     others = {key: [v for (name, date), v in values.items() if date == key[1] and name != key[0] and v is not None] for key, own in values.items() if own is not None}
     assert got == {key: (len(found), median(found)) for key, found in others.items()}
+
+
+def test_corrected_days_move_once_with_all_variables(spark):
+    values = {"precip_era5": 1.0, "precip_power": 2.0, "precip_eccc": 3.0, "temp_max": 4.0, "temp_max_eccc": 5.0}
+    merged = merged_rows(spark, [(1, day(n + 1), values) for n in range(30)])
+    assert shuffled_rows(gauges.gauge_corrected_series(merged, 2)) <= 30
