@@ -159,3 +159,12 @@ def test_moments_of_added_days_equal_a_full_count(spark):
     key = lambda row: (row["site_id"], row["doy"])
     for a, b in zip(sorted(got.collect(), key=key), sorted(expected.collect(), key=key), strict=True):
         assert all(x == y or abs(x - y) < 1e-6 for x, y in zip(a, b)), (a, b)
+
+
+def test_long_anomalies_compute_only_what_is_asked_for(spark):
+    merged = merged_rows(spark, [(1, dt.date(2020, 1, 1) + dt.timedelta(days=n), {"rain": float(n % 5)}) for n in range(70)])
+    clim = climatology.climatology_wide(climatology.doy_stats_wide(merged))
+    doys = climatology.attach_climatology(climatology.anomalies_wide(merged, clim))
+    plan = doys._jdf.queryExecution().optimizedPlan().toString()
+    assert "rain_cmean" in plan and "rain_z" not in plan and "Window" not in plan
+    assert {row.variable for row in doys.collect()} == {"rain"} and doys.count() == 70
