@@ -106,3 +106,9 @@ def test_only_complete_exports_are_named(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         sinks.daily_csv_export({"POWER": df.withColumn("a", F.raise_error(F.lit("stopped")).cast("double"))}, tags, str(tmp_path / "second"))
     assert rows_of(sinks.read_daily_csv(spark, f"{w.latest_export('daily_csv')}/POWER", ["a"]), "a") == [(1.0,)]
+
+
+def test_numbers_have_four_decimals_whatever_their_size(spark):
+    values = [0.03125, 0.09375, -1.5, -0.00001, 123456.78905, 1e10, 2.5e12, float("nan"), None]
+    got = [row[0] for row in spark.createDataFrame([(v,) for v in values], "v double").select(sinks.fixed4(F.col("v"))).collect()]
+    assert got == ["0.0312", "0.0938", "-1.5000", "0.0000", "123456.7890", "10000000000.0000", "2500000000000.0000", "NaN", None]
