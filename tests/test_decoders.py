@@ -1,7 +1,6 @@
 import datetime as dt
 import math
 
-
 from pyspark.sql import functions as F
 
 from helpers import (catalog_df, csv_bytes, era5_df, feature, imerg_df, power_df, rows_of,
@@ -165,11 +164,11 @@ def test_power_days_match_by_key_when_parameters_list_different_days(spark):
     alike = {"properties": {"parameter": {"T2M": {"20200101": 1.0, "20200102": 2.0}, "RH2M": {"20200101": 40.0, "20200102": 50.0}}}}
     df = power_df(spark, [(1, 7, 200, 1, body), (2, 8, 200, 2, alike)])
     got = rows_of(decode_power(df), "response_id", "date", "_pw_temp_mean", "humidity", "pressure")
-    assert got == [(1, D1, 1.0, None, None), (1, D2, 2.0, 50.0, None), (1, dt.date(2020, 1, 3), None, None, None), (2, D1, 1.0, 40.0, None), (2, D2, 2.0, 50.0, None)]
+    assert got == [(1, D1, 1.0, None, None), (1, D2, 2.0, 50.0, None), (1, D3, None, None, None), (2, D1, 1.0, 40.0, None), (2, D2, 2.0, 50.0, None)]
 
 
 def test_iso_dates_are_read_strictly(spark):
-    texts = ["2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01\n", " 2020-01-01", "0000-01-01", "", None]
+    texts = ["2020-02-29", "2021-02-29", "2020-1-1", "2020-01-01\n", " 2020-01-01", "20200101", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_date(F.col("t")).alias("new"), F.try_to_date("t", "yyyy-MM-dd").alias("plain"))
     got = df.collect()
     assert got[0].new == dt.date(2020, 2, 29) and got[1].new is None
